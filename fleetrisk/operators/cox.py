@@ -212,49 +212,47 @@ def _pairs(p: int) -> list[tuple[int, int]]:
 
 
 def time_table(collapsed: DataFrame, keys: Sequence[str], gammas: dict[str, np.ndarray], p: int) -> DataFrame:
-    """Per model and event time: d, risk-set sums S and failed-row sums D at ``gammas``."""
+    """Per model and event time: d, risk-set sums S and failed-row sums D at ``gammas``.
+
+    Each collapsed row is emitted twice by one generator: at ``end`` with
+    sign +1 (and its events) and at ``start`` with sign -1; one aggregation
+    per (model, time) and a descending running sum then give the risk sets.
+    """
     z = [F.col(f"z_{j}") for j in range(p)]
     eta = F.lit(0.0)
     for j in range(p):
         eta = eta + z[j] * _case(keys, [gammas[k][j] for k in keys])
-    w = F.exp(eta)
-    base = collapsed.select("model_key", "start", "end", "rows", "events", *z, w.alias("w"), eta.alias("eta"))
     pairs = _pairs(p)
-
-    def sums(weight: Column, sign: float, prefix: str):
-        cols = [(F.lit(sign) * weight).alias(f"{prefix}0")]
-        cols += [(F.lit(sign) * weight * z[j]).alias(f"{prefix}1_{j}") for j in range(p)]
-        cols += [(F.lit(sign) * weight * z[j] * z[k]).alias(f"{prefix}2_{j}_{k}") for j, k in pairs]
-        return cols
-
-    risk_names = ["S0"] + [f"S1_{j}" for j in range(p)] + [f"S2_{j}_{k}" for j, k in pairs]
-    ev_names = ["D0"] + [f"D1_{j}" for j in range(p)] + [f"D2_{j}_{k}" for j, k in pairs]
-    extra = ["d", "eta_ev"] + [f"zev_{j}" for j in range(p)]
-    wr = F.col("rows") * F.col("w")
-    we = F.col("events") * F.col("w")
-    at_end = base.select(
+    points = collapsed.select(
         "model_key",
-        F.col("end").alias("time"),
-        *sums(wr, 1.0, "S"),
-        *sums(we, 1.0, "D"),
-        F.col("events").cast("double").alias("d"),
-        (F.col("events") * F.col("eta")).alias("eta_ev"),
-        *[(F.col("events") * z[j]).alias(f"zev_{j}") for j in range(p)],
-    )
-    zeros = [F.lit(0.0).alias(n) for n in ev_names + extra]
-    at_start = base.select("model_key", F.col("start").alias("time"), *sums(wr, -1.0, "S"), *zeros)
-    per_time = at_end.unionByName(at_start).groupBy("model_key", "time").agg(
-        *[F.sum(n).alias(n) for n in risk_names + ev_names + extra]
+        *z,
+        "rows",
+        eta.alias("eta"),
+        F.inline(
+            F.array(
+                F.struct(F.col("end").alias("time"), F.lit(1.0).alias("sign"), F.col("events").cast("double").alias("ev")),
+                F.struct(F.col("start").alias("time"), F.lit(-1.0).alias("sign"), F.lit(0.0).alias("ev")),
+            )
+        ),
     )
+    w = F.exp(F.col("eta"))
+    wr = F.col("sign") * F.col("rows") * w
+    we = F.col("ev") * w
+    risk_names = ["S0"] + [f"S1_{j}" for j in range(p)] + [f"S2_{j}_{k}" for j, k in pairs]
+    aggs = [F.sum(wr).alias("S0")]
+    aggs += [F.sum(wr * z[j]).alias(f"S1_{j}") for j in range(p)]
+    aggs += [F.sum(wr * z[j] * z[k]).alias(f"S2_{j}_{k}") for j, k in pairs]
+    aggs += [F.sum(we).alias("D0")]
+    aggs += [F.sum(we * z[j]).alias(f"D1_{j}") for j in range(p)]
+    aggs += [F.sum(we * z[j] * z[k]).alias(f"D2_{j}_{k}") for j, k in pairs]
+    aggs += [F.sum("ev").alias("d"), F.sum(F.col("ev") * F.col("eta")).alias("eta_ev")]
+    aggs += [F.sum(F.col("ev") * z[j]).alias(f"zev_{j}") for j in range(p)]
+    per_time = points.groupBy("model_key", "time").agg(*aggs)
     later = Window.partitionBy("model_key").orderBy(F.col("time").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return per_time.select(
-        "model_key",
-        "time",
-        *[F.sum(n).over(later).alias(n) for n in risk_names],
-        *ev_names,
-        *extra,
+        *[F.sum(n).over(later).alias(n) if n in risk_names else F.col(n) for n in per_time.columns]
     ).filter(F.col("d") > 0)
 
 
@@ -267,27 +265,25 @@ def newton_pass(collapsed: DataFrame, keys: Sequence[str], gammas: dict[str, np.
     a0 = F.col("S0") - frac * F.col("D0")
     a1 = [F.col(f"S1_{j}") - frac * F.col(f"D1_{j}") for j in range(p)]
     a2 = {(j, k): F.col(f"S2_{j}_{k}") - frac * F.col(f"D2_{j}_{k}") for j, k in pairs}
+    first = F.col("l") == 0
     terms = ties.select(
         "model_key",
-        F.log(a0).alias("lnA0"),
-        *[(a1[j] / a0).alias(f"g_{j}") for j in range(p)],
+        (F.when(first, F.col("eta_ev")).otherwise(0.0) - F.log(a0)).alias("ll"),
+        *[(F.when(first, F.col(f"zev_{j}")).otherwise(0.0) - a1[j] / a0).alias(f"g_{j}") for j in range(p)],
         *[(a2[(j, k)] / a0 - (a1[j] / a0) * (a1[k] / a0)).alias(f"i_{j}_{k}") for j, k in pairs],
     )
-    per_l = terms.groupBy("model_key").agg(
-        F.sum("lnA0").alias("lnA0"),
+    totals = terms.groupBy("model_key").agg(
+        F.sum("ll").alias("ll"),
         *[F.sum(f"g_{j}").alias(f"g_{j}") for j in range(p)],
         *[F.sum(f"i_{j}_{k}").alias(f"i_{j}_{k}") for j, k in pairs],
     )
-    per_t = tt.groupBy("model_key").agg(
-        F.sum("eta_ev").alias("eta_ev"), *[F.sum(f"zev_{j}").alias(f"zev_{j}") for j in range(p)]
-    )
     out = {}
-    for r in per_t.join(per_l, "model_key").collect():
-        g = np.array([r[f"zev_{j}"] - r[f"g_{j}"] for j in range(p)])
+    for r in totals.collect():
+        g = np.array([r[f"g_{j}"] for j in range(p)])
         info = np.zeros((p, p))
         for j, k in pairs:
             info[j, k] = info[k, j] = r[f"i_{j}_{k}"]
-        out[r["model_key"]] = (r["eta_ev"] - r["lnA0"], g, info)
+        out[r["model_key"]] = (r["ll"], g, info)
     return out
 
 
