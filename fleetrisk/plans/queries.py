@@ -217,8 +217,16 @@ def instance_ever_failed(spark: SparkSession, source_dir: str) -> DataFrame:
     return lc.instance_ever_failed(_flow(spark, source_dir).panel)
 
 
+MODEL_TABLE_COLUMNS = [
+    "component_instance_id", "date", "machineID", "comp", "start", "end", "component_failure",
+    *[f"{c}_failure" for c in COMPONENTS], *ANOMALY_FLAG_COLUMNS, "model", "age",
+]
+
+
 def model_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _flow(spark, source_dir).model_table
+    """The modelling table's key, clock, event and covariate columns (the
+    full table, with every timeline and rolling column, is ``FleetFlow.model_table``)."""
+    return _flow(spark, source_dir).model_table.select(*MODEL_TABLE_COLUMNS)
 
 
 def split_train_test(spark: SparkSession, source_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:

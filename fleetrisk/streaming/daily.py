@@ -41,9 +41,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _stream(spark: SparkSession, path: str, name: str, max_files: int | None) -> DataFrame:
+    """A file stream over a log: a folder of files, each new file a new arrival.
+
+    A log delivered as one file is streamed from its folder with a file-name
+    filter, since a file stream watches folders.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
+        parent, leaf = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", leaf).parquet(parent)
     return reader.parquet(path)
 
 
