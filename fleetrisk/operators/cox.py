@@ -81,9 +81,17 @@ class ModelSpec:
     event: str
     numeric: list[str]
     category: str | None = "model"
-    row_filter: Column | None = None
+    only: tuple[str, str] | None = None  # (column, value): restrict the model to those rows
     levels: list[str] = field(default_factory=list)
 
+    def columns(self) -> list[str]:
+        cols = [self.event, *self.numeric]
+        if self.category:
+            cols.append(self.category)
+        if self.only:
+            cols.append(self.only[0])
+        return cols
+
     def terms(self) -> list[str]:
         dummies = [f"{self.category}[T.{lv}]" for lv in self.levels[1:]] if self.category else []
         return [self.numeric[0], *dummies, *self.numeric[1:]] if self.numeric else dummies
@@ -114,7 +122,7 @@ def component_specs(risk_set: str = "pooled", flags: dict[str, str] = COMPONENT_
             specs.append(ModelSpec(comp, f"{comp}_failure", ["age", flags[comp]]))
         elif risk_set == "own":
             specs.append(
-                ModelSpec(comp, "component_failure", ["age", flags[comp]], row_filter=F.col("comp") == F.lit(comp))
+                ModelSpec(comp, "component_failure", ["age", flags[comp]], only=("comp", comp))
             )
         else:
             raise ValueError(f"unknown risk_set {risk_set!r}")
@@ -122,7 +130,7 @@ def component_specs(risk_set: str = "pooled", flags: dict[str, str] = COMPONENT_
 
 
 def _model_rows(train: DataFrame, spec: ModelSpec) -> DataFrame:
-    return train if spec.row_filter is None else train.filter(spec.row_filter)
+    return train if spec.only is None else train.filter(F.col(spec.only[0]) == F.lit(spec.only[1]))
 
 
 def resolve_levels(train: DataFrame, specs: Sequence[ModelSpec]) -> list[ModelSpec]:
@@ -137,11 +145,11 @@ def resolve_levels(train: DataFrame, specs: Sequence[ModelSpec]) -> list[ModelSp
         if s.category is None:
             out.append(s)
             continue
-        key = (s.category, None if s.row_filter is None else str(s.row_filter))
+        key = (s.category, s.only)
         if key not in cache:
             rows = _model_rows(train, s).filter(F.col(s.category).isNotNull()).select(s.category).distinct()
             cache[key] = sorted(r[0] for r in rows.collect())
-        out.append(ModelSpec(s.key, s.event, list(s.numeric), s.category, s.row_filter, cache[key]))
+        out.append(ModelSpec(s.key, s.event, list(s.numeric), s.category, s.only, cache[key]))
     return out
 
 
@@ -153,7 +161,7 @@ def _stacked(train: DataFrame, specs: Sequence[ModelSpec], p: int, start: str, e
     """
     groups: dict[str, list[ModelSpec]] = {}
     for s in specs:
-        groups.setdefault(str(s.row_filter), []).append(s)
+        groups.setdefault(s.only, []).append(s)
     parts = []
     for members in groups.values():
         rows = _model_rows(train, members[0])
@@ -163,7 +171,7 @@ def _stacked(train: DataFrame, specs: Sequence[ModelSpec], p: int, start: str, e
             structs.append(
                 F.struct(
                     F.lit(s.key).alias("model_key"),
-                    F.col(s.event).cast("int").alias("event"),
+                    (F.col(s.event).cast("int") * F.col("__n")).alias("event"),
                     *[x.alias(f"x_{j}") for j, x in enumerate(xs)],
                 )
             )
@@ -171,6 +179,7 @@ def _stacked(train: DataFrame, specs: Sequence[ModelSpec], p: int, start: str, e
             rows.select(
                 F.col(start).cast("int").alias("start"),
                 F.col(end).cast("int").alias("end"),
+                "__n",
                 F.inline(F.array(*structs)),
             )
         )
@@ -318,15 +327,27 @@ def fit_cox(
     max_iter: int = 50,
     tol: float = 1e-9,
 ) -> CoxFit:
-    """Fit every model in ``specs`` on ``train``; see the module docstring."""
+    """Fit every model in ``specs`` on ``train``; see the module docstring.
+
+    The training rows are read once: they are collapsed to counts of
+    identical (clock, covariates, events) rows and checkpointed, and every
+    later step (category levels, moments, Newton passes, baseline) reads
+    that compact table.
+    """
     spark = train.sparkSession
-    specs = resolve_levels(train, specs)
+    used = sorted({c for s in specs for c in s.columns()})
+    base = _reliable_copy(
+        train.select(F.col(start).alias("start"), F.col(end).alias("end"), *used)
+        .groupBy("start", "end", *used)
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    specs = resolve_levels(base, specs)
     keys = [s.key for s in specs]
     p = max(1, max(len(s.terms()) for s in specs))
-    stacked = _stacked(train, specs, p, start, end)
+    stacked = _stacked(base, specs, p, "start", "end")
     raw = (
         stacked.groupBy("model_key", "start", "end", *[f"x_{j}" for j in range(p)])
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("event").alias("events"))
+        .agg(F.sum("__n").alias("rows"), F.sum("event").alias("events"))
     )
     raw = _reliable_copy(raw)
     # row-weighted moments per model from the collapsed counts (sample deviation)
@@ -392,10 +413,13 @@ def fit_cox(
     pending = list(with_events)
     step = {k: 1.0 for k in keys}
     delta = {k: np.zeros(p) for k in keys}
+    cur_raw = {}
     if pending:
         res = newton_pass(collapsed, keys, gam_try, p)
         for k in pending:
             cur[k] = penalised(k, res[k]) if k in res else None
+            if k in res:
+                cur_raw[k] = res[k]
     while pending:
         for k in list(pending):
             if cur.get(k) is None:
@@ -412,16 +436,24 @@ def fit_cox(
                 continue
             full = np.zeros(p)
             full[act] = d
+            if float(np.max(np.abs(full))) < tol:
+                # the next step is below tolerance: take it without another pass
+                gam[k] = gam[k] + full
+                gam_try[k] = gam[k].copy()
+                status[k] = "converged"
+                pending.remove(k)
+                continue
             delta[k] = full
             step[k] = 1.0
             gam_try[k] = gam[k] + full
         if not pending:
             break
         # evaluate proposals; halve rejected steps until the objective does not fall
+        waiting = list(pending)
         for _ in range(30):
             res = newton_pass(collapsed, keys, gam_try, p)
             rejected = []
-            for k in pending:
+            for k in waiting:
                 new = penalised(k, res[k])
                 if new[0] < cur[k][0] - 1e-12 * max(1.0, abs(cur[k][0])) and step[k] > 1e-6:
                     step[k] /= 2.0
@@ -431,16 +463,18 @@ def fit_cox(
                     moved = float(np.max(np.abs(gam_try[k] - gam[k])))
                     gam[k] = gam_try[k].copy()
                     cur[k] = new
+                    cur_raw[k] = res[k]
                     iters[k] += 1
                     if moved < tol:
                         status[k] = "converged"
                     elif iters[k] >= max_iter:
                         status[k] = "maximum iterations reached"
-            if not rejected:
+            waiting = rejected
+            if not waiting:
                 break
         pending = [k for k in pending if k not in status]
-    # final information at the optimum (for standard errors)
-    final = newton_pass(collapsed, keys, gam, p) if with_events else {}
+    # information at the last evaluated point (within tolerance of the optimum)
+    final = {k: cur_raw[k] for k in cur_raw}
 
     params = {}
     coef_rows = []

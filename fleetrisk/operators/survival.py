@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetrisk.session import ship_package
+
 
 def value_counts(df: DataFrame, duration: str, observed: str, groups: Sequence[str]) -> DataFrame:
     """Rows and events per group and distinct duration."""
@@ -182,12 +184,13 @@ def weibull_fit(df: DataFrame, duration: str, observed: str, groups: Sequence[st
     log-likelihood, iterations and status.  A group without a finite optimum
     (no events, or all events at its longest duration) gets null parameters
     and a status saying why."""
+    ship_package(df.sparkSession)
     vc = value_counts(df, duration, observed, groups)
     key_fields = [vc.schema[g] for g in groups]
     schema = T.StructType(key_fields + [T.StructField(n, t) for n, t in WEIBULL_FIELDS])
     names = list(groups)
 
-    def fit(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         res = weibull_mle(pdf["t"].to_numpy(), pdf["rows"].to_numpy(), pdf["events"].to_numpy())
         row = {g: k for g, k in zip(names, key)}
         row.update(res)

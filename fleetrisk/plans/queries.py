@@ -363,7 +363,7 @@ def cox_static_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     from fleetrisk.columns import COMPONENT_FLAG
 
     specs = [
-        cox.ModelSpec(c, "failed", ["age", f"share_{COMPONENT_FLAG[c]}"], row_filter=F.col("comp") == F.lit(c))
+        cox.ModelSpec(c, "failed", ["age", f"share_{COMPONENT_FLAG[c]}"], only=("comp", c))
         for c in COMPONENTS
     ]
     fit = cox.fit_cox(parts, specs, penalizer=flow.penalizer)

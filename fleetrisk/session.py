@@ -45,3 +45,26 @@ def local_session(cores: int | str = "*", shuffle_partitions: int | None = None,
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``fleetrisk`` importable in Python workers (as ``--py-files`` would).
+
+    Only the few operators that run Python inside tasks need it.  The package
+    is zipped once per application and added with ``addPyFile``; where the
+    package is already installed on the workers this is harmless.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+    import tempfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="fleetrisk-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "fleetrisk"), "zip", os.path.dirname(pkg_dir), "fleetrisk")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
