@@ -265,27 +265,80 @@ def time_table(collapsed: DataFrame, keys: Sequence[str], gammas: dict[str, np.n
     ).filter(F.col("d") > 0)
 
 
+def _num(x: float) -> str:
+    """A double literal that round-trips exactly."""
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
+def _pass_sql(keys: Sequence[str], gammas: dict[str, np.ndarray], p: int) -> str:
+    """One Newton pass for every model as a single SQL statement.
+
+    Generated as text so a pass costs one analysis instead of hundreds of
+    expression-building calls; the coefficients enter as exact literals.
+    """
+    pairs = _pairs(p)
+
+    def case(j):
+        arms = " ".join(f"WHEN '{k}' THEN {_num(gammas[k][j])}" for k in keys)
+        return f"(CASE model_key {arms} ELSE 0D END)"
+
+    eta = " + ".join(f"z_{j} * {case(j)}" for j in range(p)) or "0D"
+    z = [f"z_{j}" for j in range(p)]
+    risk = ["sign * rows * w AS r0"] + [f"sign * rows * w * z_{j} AS r1_{j}" for j in range(p)]
+    risk += [f"sign * rows * w * z_{j} * z_{k} AS r2_{j}_{k}" for j, k in pairs]
+    fail = ["ev * w AS e0"] + [f"ev * w * z_{j} AS e1_{j}" for j in range(p)]
+    fail += [f"ev * w * z_{j} * z_{k} AS e2_{j}_{k}" for j, k in pairs]
+    risk_names = ["0"] + [f"1_{j}" for j in range(p)] + [f"2_{j}_{k}" for j, k in pairs]
+    sums = [f"SUM(r{n}) AS S{n}" for n in risk_names] + [f"SUM(e{n}) AS D{n}" for n in risk_names]
+    sums += ["SUM(ev) AS d", "SUM(ev * eta) AS eta_ev"] + [f"SUM(ev * z_{j}) AS zev_{j}" for j in range(p)]
+    running = [f"SUM(S{n}) OVER later AS S{n}" for n in risk_names] + [f"D{n}" for n in risk_names]
+    running += ["d", "eta_ev"] + [f"zev_{j}" for j in range(p)]
+    a = ["S0 - l / d * D0 AS a0"] + [f"S1_{j} - l / d * D1_{j} AS a1_{j}" for j in range(p)]
+    a += [f"S2_{j}_{k} - l / d * D2_{j}_{k} AS a2_{j}_{k}" for j, k in pairs]
+    first = "CASE WHEN l = 0 THEN {} ELSE 0D END"
+    totals = [f"SUM({first.format('eta_ev')} - LN(a0)) AS ll"]
+    totals += [f"SUM({first.format(f'zev_{j}')} - a1_{j} / a0) AS g_{j}" for j in range(p)]
+    totals += [f"SUM(a2_{j}_{k} / a0 - (a1_{j} / a0) * (a1_{k} / a0)) AS i_{j}_{k}" for j, k in pairs]
+    return f"""
+WITH weighted AS (
+    SELECT model_key, start, end, rows, events, {', '.join(z)}, eta, EXP(eta) AS w
+    FROM (SELECT *, {eta} AS eta FROM {{collapsed}})
+),
+points AS (
+    SELECT weighted.*, pt.time, pt.sign, pt.ev
+    FROM weighted
+    LATERAL VIEW inline(array(
+        named_struct('time', end, 'sign', 1D, 'ev', CAST(events AS DOUBLE)),
+        named_struct('time', start, 'sign', -1D, 'ev', 0D))) pt
+),
+per_time AS (
+    SELECT model_key, time, {', '.join(sums)}
+    FROM (SELECT model_key, time, ev, eta, {', '.join(z)}, {', '.join(risk + fail)} FROM points)
+    GROUP BY model_key, time
+),
+event_times AS (
+    SELECT * FROM (
+        SELECT model_key, time, {', '.join(running)}
+        FROM per_time
+        WINDOW later AS (PARTITION BY model_key ORDER BY time DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+    ) WHERE d > 0
+),
+ties AS (
+    SELECT model_key, l, eta_ev, {', '.join(f'zev_{j}' for j in range(p))}, {', '.join(a)}
+    FROM event_times LATERAL VIEW explode(sequence(0, CAST(d AS INT) - 1)) x AS l
+)
+SELECT model_key, {', '.join(totals)} FROM ties GROUP BY model_key
+"""
+
+
 def newton_pass(collapsed: DataFrame, keys: Sequence[str], gammas: dict[str, np.ndarray], p: int) -> dict:
-    """Log-likelihood, gradient and information of every model at ``gammas`` (unpenalised)."""
+    """Log-likelihood, gradient and information of every model at ``gammas`` (unpenalised).
+
+    One aggregation job: per-time risk sums, a running sum per model, the
+    Efron terms of each event time, and one row per model back to the driver.
+    """
     pairs = _pairs(p)
-    tt = time_table(collapsed, keys, gammas, p)
-    ties = tt.select("*", F.explode(F.sequence(F.lit(0), F.col("d").cast("int") - 1)).alias("l"))
-    frac = F.col("l") / F.col("d")
-    a0 = F.col("S0") - frac * F.col("D0")
-    a1 = [F.col(f"S1_{j}") - frac * F.col(f"D1_{j}") for j in range(p)]
-    a2 = {(j, k): F.col(f"S2_{j}_{k}") - frac * F.col(f"D2_{j}_{k}") for j, k in pairs}
-    first = F.col("l") == 0
-    terms = ties.select(
-        "model_key",
-        (F.when(first, F.col("eta_ev")).otherwise(0.0) - F.log(a0)).alias("ll"),
-        *[(F.when(first, F.col(f"zev_{j}")).otherwise(0.0) - a1[j] / a0).alias(f"g_{j}") for j in range(p)],
-        *[(a2[(j, k)] / a0 - (a1[j] / a0) * (a1[k] / a0)).alias(f"i_{j}_{k}") for j, k in pairs],
-    )
-    totals = terms.groupBy("model_key").agg(
-        F.sum("ll").alias("ll"),
-        *[F.sum(f"g_{j}").alias(f"g_{j}") for j in range(p)],
-        *[F.sum(f"i_{j}_{k}").alias(f"i_{j}_{k}") for j, k in pairs],
-    )
+    totals = collapsed.sparkSession.sql(_pass_sql(keys, gammas, p), collapsed=collapsed)
     out = {}
     for r in totals.collect():
         g = np.array([r[f"g_{j}"] for j in range(p)])

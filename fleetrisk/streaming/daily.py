@@ -15,7 +15,9 @@ touch:
   machine bucket for anomalies, whose trailing windows and backfilled
   deviations reach across days.  A changed partition is computed into a
   staging copy first and then swapped in, so no job reads and overwrites
-  the same files.
+  the same files.  Partitioned writes are rebalanced by the partition
+  column (AQE splits a large partition and merges small ones), so a date
+  is written as a few right-sized files rather than one file per task.
 
 Progress lives in the stream checkpoint under the stage root; running the
 same job again resumes from it.
@@ -59,8 +61,8 @@ def _stream(spark: SparkSession, path: str, name: str, max_files: int | None) ->
 def _swap_partitions(spark: SparkSession, rows: DataFrame, target: str, staging: str, partition: str) -> None:
     """Write ``rows`` (complete contents of the partitions they cover) into
     ``target``, replacing only those partitions, via a staging copy."""
-    rows.write.mode("overwrite").partitionBy(partition).parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    rows.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
+    spark.read.parquet(staging).hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         partition
     ).parquet(target)
 
@@ -88,7 +90,7 @@ def _append_new_readings(spark: SparkSession, batch: DataFrame, store: str) -> t
         cols = ["datetime", "machineID", *SENSOR_COLUMNS]
         new = clean.join(held, _null_safe_keys(clean, held, cols), "left_anti")
     if dates:
-        new.write.mode("append").partitionBy("date").parquet(store)
+        new.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(store)
     return clean, dates
 
 
