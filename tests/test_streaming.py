@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from fleetrisk.plans import queries
 from fleetrisk.streaming import daily as streaming
@@ -27,7 +28,13 @@ def _split_logs(data_root, scratch, parts, seed, repeat_share=0.05):
     return scratch
 
 
+def _rounded(df):
+    """Doubles to 9 decimals: sums over differently split files differ in the last bits."""
+    return df.select(*[F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+
+
 def _same(a, b):
+    a, b = _rounded(a), _rounded(b)
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
