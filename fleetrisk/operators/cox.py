@@ -153,6 +153,13 @@ def resolve_levels(train: DataFrame, specs: Sequence[ModelSpec]) -> list[ModelSp
     return out
 
 
+def _as_int(name: str, alias: str) -> Column:
+    """An integer clock column.  A column already so named is passed as is:
+    an alias the optimizer drops would leave a checkpoint's partitioning
+    naming a column its output does not carry."""
+    return F.col(name) if name == alias else F.col(name).cast("int").alias(alias)
+
+
 def _stacked(train: DataFrame, specs: Sequence[ModelSpec], p: int, start: str, end: str) -> DataFrame:
     """All models' rows in one table: model_key, start, end, event, x_0..x_{p-1}.
 
@@ -177,8 +184,8 @@ def _stacked(train: DataFrame, specs: Sequence[ModelSpec], p: int, start: str, e
             )
         parts.append(
             rows.select(
-                F.col(start).cast("int").alias("start"),
-                F.col(end).cast("int").alias("end"),
+                _as_int(start, "start"),
+                _as_int(end, "end"),
                 "__n",
                 F.inline(F.array(*structs)),
             )
@@ -265,24 +272,22 @@ def time_table(collapsed: DataFrame, keys: Sequence[str], gammas: dict[str, np.n
     ).filter(F.col("d") > 0)
 
 
-def _num(x: float) -> str:
-    """A double literal that round-trips exactly."""
-    return f"CAST({float(x)!r} AS DOUBLE)"
+def _eta_sql(p: int) -> str:
+    """Each row's linear predictor, with the coefficients joined from the
+    one-row-per-model ``gammas`` table (broadcast: its size is the number of
+    models).  Coefficients enter as data, not literals, so every pass runs
+    the same generated code and Spark compiles it once per fit."""
+    eta = " + ".join(f"c.z_{j} * g.g_{j}" for j in range(p)) or "0D"
+    return f"SELECT /*+ BROADCAST(g) */ c.*, {eta} AS eta FROM {{collapsed}} c JOIN {{gammas}} g ON c.model_key = g.model_key"
 
 
-def _pass_sql(keys: Sequence[str], gammas: dict[str, np.ndarray], p: int) -> str:
+def _pass_sql(p: int) -> str:
     """One Newton pass for every model as a single SQL statement.
 
     Generated as text so a pass costs one analysis instead of hundreds of
-    expression-building calls; the coefficients enter as exact literals.
+    expression-building calls.
     """
     pairs = _pairs(p)
-
-    def case(j):
-        arms = " ".join(f"WHEN '{k}' THEN {_num(gammas[k][j])}" for k in keys)
-        return f"(CASE model_key {arms} ELSE 0D END)"
-
-    eta = " + ".join(f"z_{j} * {case(j)}" for j in range(p)) or "0D"
     z = [f"z_{j}" for j in range(p)]
     risk = ["sign * rows * w AS r0"] + [f"sign * rows * w * z_{j} AS r1_{j}" for j in range(p)]
     risk += [f"sign * rows * w * z_{j} * z_{k} AS r2_{j}_{k}" for j, k in pairs]
@@ -302,7 +307,7 @@ def _pass_sql(keys: Sequence[str], gammas: dict[str, np.ndarray], p: int) -> str
     return f"""
 WITH weighted AS (
     SELECT model_key, start, end, rows, events, {', '.join(z)}, eta, EXP(eta) AS w
-    FROM (SELECT *, {eta} AS eta FROM {{collapsed}})
+    FROM ({_eta_sql(p)})
 ),
 points AS (
     SELECT weighted.*, pt.time, pt.sign, pt.ev
@@ -331,14 +336,59 @@ SELECT model_key, {', '.join(totals)} FROM ties GROUP BY model_key
 """
 
 
-def newton_pass(collapsed: DataFrame, keys: Sequence[str], gammas: dict[str, np.ndarray], p: int) -> dict:
+def _unit_pass_sql(p: int) -> str:
+    """One Newton pass when every row spans one clock unit, ``end = start + 1``.
+
+    The risk set at ``t`` is then exactly the rows with ``end = t``: the
+    per-time sums are a plain aggregation by ``(model_key, end)``, with no
+    running sum.  Over a table partitioned by those keys it runs inside each
+    partition, and only one row per model and partition is shuffled.
+    """
+    pairs = _pairs(p)
+    names = ["0"] + [f"1_{j}" for j in range(p)] + [f"2_{j}_{k}" for j, k in pairs]
+    prods = ["w"] + [f"w * z_{j}" for j in range(p)] + [f"w * z_{j} * z_{k}" for j, k in pairs]
+    sums = [f"SUM(rows * {e}) AS S{n}" for n, e in zip(names, prods)]
+    sums += [f"SUM(ev * {e}) AS D{n}" for n, e in zip(names, prods)]
+    sums += ["SUM(ev) AS d", "SUM(ev * eta) AS eta_ev"] + [f"SUM(ev * z_{j}) AS zev_{j}" for j in range(p)]
+    a = ["S0 - l / d * D0 AS a0"] + [f"S1_{j} - l / d * D1_{j} AS a1_{j}" for j in range(p)]
+    a += [f"S2_{j}_{k} - l / d * D2_{j}_{k} AS a2_{j}_{k}" for j, k in pairs]
+    first = "CASE WHEN l = 0 THEN {} ELSE 0D END"
+    totals = [f"SUM({first.format('eta_ev')} - LN(a0)) AS ll"]
+    totals += [f"SUM({first.format(f'zev_{j}')} - a1_{j} / a0) AS g_{j}" for j in range(p)]
+    totals += [f"SUM(a2_{j}_{k} / a0 - (a1_{j} / a0) * (a1_{k} / a0)) AS i_{j}_{k}" for j, k in pairs]
+    return f"""
+WITH weighted AS (
+    SELECT model_key, end, rows, CAST(events AS DOUBLE) AS ev, {', '.join(f'z_{j}' for j in range(p))}, eta, EXP(eta) AS w
+    FROM ({_eta_sql(p)})
+),
+event_times AS (
+    SELECT * FROM (SELECT model_key, end, {', '.join(sums)} FROM weighted GROUP BY model_key, end) WHERE d > 0
+),
+ties AS (
+    SELECT model_key, l, eta_ev, {', '.join(f'zev_{j}' for j in range(p))}, {', '.join(a)}
+    FROM event_times LATERAL VIEW explode(sequence(0, CAST(d AS INT) - 1)) x AS l
+)
+SELECT model_key, {', '.join(totals)} FROM ties GROUP BY model_key
+"""
+
+
+def newton_pass(
+    collapsed: DataFrame, keys: Sequence[str], gammas: dict[str, np.ndarray], p: int, unit: bool = False
+) -> dict:
     """Log-likelihood, gradient and information of every model at ``gammas`` (unpenalised).
 
-    One aggregation job: per-time risk sums, a running sum per model, the
-    Efron terms of each event time, and one row per model back to the driver.
+    One aggregation job: per-time risk sums, a running sum per model (not
+    needed when every row spans one clock unit), the Efron terms of each
+    event time, and one row per model back to the driver.
     """
     pairs = _pairs(p)
-    totals = collapsed.sparkSession.sql(_pass_sql(keys, gammas, p), collapsed=collapsed)
+    spark = collapsed.sparkSession
+    schema = T.StructType([T.StructField("model_key", T.StringType())] + [
+        T.StructField(f"g_{j}", T.DoubleType()) for j in range(p)
+    ])
+    gam = spark.createDataFrame([(k, *[float(v) for v in gammas[k]]) for k in keys], schema)
+    sql = _unit_pass_sql(p) if unit else _pass_sql(p)
+    totals = spark.sql(sql, collapsed=collapsed, gammas=gam)
     out = {}
     for r in totals.collect():
         g = np.array([r[f"g_{j}"] for j in range(p)])
@@ -349,12 +399,25 @@ def newton_pass(collapsed: DataFrame, keys: Sequence[str], gammas: dict[str, np.
     return out
 
 
-def _reliable_copy(df: DataFrame) -> DataFrame:
+def _reliable_copy(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     """Materialise a fit input: a reliable checkpoint when the session names a
-    checkpoint directory, otherwise a persisted copy that Spark can rebuild."""
-    sc = df.sparkSession.sparkContext
+    checkpoint directory, otherwise a persisted copy that Spark can rebuild.
+
+    With ``keep_partitioning`` the checkpoint is taken from a static plan, so
+    later queries know how its rows are partitioned (an adaptive plan reports
+    its partitioning only after it has run).
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
     if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        if not keep_partitioning:
+            return df.checkpoint(eager=True)
+        aqe = spark.conf.get("spark.sql.adaptive.enabled")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", aqe)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
@@ -390,7 +453,7 @@ def fit_cox(
     spark = train.sparkSession
     used = sorted({c for s in specs for c in s.columns()})
     base = _reliable_copy(
-        train.select(F.col(start).alias("start"), F.col(end).alias("end"), *used)
+        train.select(F.col(start).cast("int").alias("start"), F.col(end).cast("int").alias("end"), *used)
         .groupBy("start", "end", *used)
         .agg(F.count(F.lit(1)).alias("__n"))
     )
@@ -402,11 +465,15 @@ def fit_cox(
         stacked.groupBy("model_key", "start", "end", *[f"x_{j}" for j in range(p)])
         .agg(F.sum("__n").alias("rows"), F.sum("event").alias("events"))
     )
-    raw = _reliable_copy(raw)
+    # partitioned by (model, end): a pass over one-unit rows aggregates per
+    # event time inside each partition, with no shuffle before the Efron terms
+    raw = _reliable_copy(raw.repartition("model_key", "end"), keep_partitioning=True)
     # row-weighted moments per model from the collapsed counts (sample deviation)
     mom = raw.groupBy("model_key").agg(
         F.sum("rows").alias("n"),
         F.sum("events").alias("n_events"),
+        F.min(F.col("end") - F.col("start")).alias("min_span"),
+        F.max(F.col("end") - F.col("start")).alias("max_span"),
         *[F.sum(F.col("rows") * F.col(f"x_{j}")).alias(f"s1_{j}") for j in range(p)],
         *[F.sum(F.col("rows") * F.col(f"x_{j}") * F.col(f"x_{j}")).alias(f"s2_{j}") for j in range(p)],
     ).collect()
@@ -420,6 +487,7 @@ def fit_cox(
             means.append(m)
             stds.append(math.sqrt(max(var, 0.0)) if var is not None else None)
         stats[r["model_key"]] = {"n": n, "events": r["n_events"], "mean": means, "std": stds}
+    unit = all(r["min_span"] == 1 and r["max_span"] == 1 for r in mom)
 
     # a constant covariate carries no information: it is left out of the fit
     active = {}
@@ -468,7 +536,7 @@ def fit_cox(
     delta = {k: np.zeros(p) for k in keys}
     cur_raw = {}
     if pending:
-        res = newton_pass(collapsed, keys, gam_try, p)
+        res = newton_pass(collapsed, keys, gam_try, p, unit)
         for k in pending:
             cur[k] = penalised(k, res[k]) if k in res else None
             if k in res:
@@ -504,7 +572,7 @@ def fit_cox(
         # evaluate proposals; halve rejected steps until the objective does not fall
         waiting = list(pending)
         for _ in range(30):
-            res = newton_pass(collapsed, keys, gam_try, p)
+            res = newton_pass(collapsed, keys, gam_try, p, unit)
             rejected = []
             for k in waiting:
                 new = penalised(k, res[k])

@@ -1,5 +1,7 @@
 """The distributed Cox fit against worked values, and its edge cases."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +83,25 @@ def test_dummies_and_unseen_level(spark):
     test = spark.createDataFrame([("a", 1, 3), ("zz", 1, 3), (None, 1, 3)], "model string, age int, end int")
     ph = [r.m_partial_hazard for r in cox.score(fit, test).collect()]
     assert ph[0] is not None and ph[1] is None and ph[2] is None
+
+
+def test_long_intervals_match_their_one_day_expansion(spark):
+    # each subject keeps one covariate value for its whole life: one row over
+    # (0, T] is the same counting process as T one-day rows.  Unpenalised,
+    # since the penalty and the standardisation are per training row.
+    lives = [(1, 2, 1), (1, 3, 1), (1, 1, 1), (1, 4, 0), (0, 5, 1), (0, 6, 0), (0, 4, 1), (0, 7, 1), (1, 3, 0), (0, 2, 0)]
+    long_rows = [(x, 0, t, e) for x, t, e in lives]
+    day_rows = [(x, d, d + 1, int(e and d == t - 1)) for x, t, e in lives for d in range(t)]
+    schema = "x int, start int, end int, event int"
+    spec = cox.ModelSpec("m", "event", ["x"], category=None)
+    a = cox.fit_cox(spark.createDataFrame(long_rows, schema), [spec], penalizer=0.0)
+    b = cox.fit_cox(spark.createDataFrame(day_rows, schema), [spec], penalizer=0.0)
+    ca, cb = a.coefficients.first(), b.coefficients.first()
+    assert ca.status == cb.status == "converged" and ca.coef > 0.5
+    assert (ca.coef, ca.se) == pytest.approx((cb.coef, cb.se), abs=1e-9)
+    # the baseline is centred on the row-weighted training mean: compare the
+    # cumulative hazard of a subject with x = 0
+    ha = [(r.t, r.cum_hazard * math.exp(-ca.train_mean * ca.coef)) for r in a.baseline.orderBy("t").collect()]
+    hb = [(r.t, r.cum_hazard * math.exp(-cb.train_mean * cb.coef)) for r in b.baseline.orderBy("t").collect()]
+    assert [t for t, _ in ha] == [t for t, _ in hb]
+    assert [h for _, h in ha] == pytest.approx([h for _, h in hb], abs=1e-9)
