@@ -15,7 +15,8 @@ touch:
   machine bucket for anomalies, whose trailing windows and backfilled
   deviations reach across days.  A changed partition is computed into a
   staging copy first and then swapped in, so no job reads and overwrites
-  the same files.  Partitioned writes are rebalanced by the partition
+  the same files (daily means, computed from the readings store alone,
+  are written in place).  Partitioned writes are rebalanced by the partition
   column (AQE splits a large partition and merges small ones), so a date
   is written as a few right-sized files rather than one file per task.
 
@@ -58,11 +59,17 @@ def _stream(spark: SparkSession, path: str, name: str, max_files: int | None) ->
     return reader.parquet(path)
 
 
-def _swap_partitions(spark: SparkSession, rows: DataFrame, target: str, staging: str, partition: str) -> None:
+def _swap_partitions(spark: SparkSession, rows: DataFrame, target: str, staging: str | None, partition: str) -> None:
     """Write ``rows`` (complete contents of the partitions they cover) into
-    ``target``, replacing only those partitions, via a staging copy."""
-    rows.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
-    spark.read.parquet(staging).hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    ``target``, replacing only those partitions.
+
+    Rows that read ``target`` itself go through a staging copy first; rows
+    computed from other tables (``staging=None``) are written directly.
+    """
+    if staging is not None:
+        rows.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
+        rows = spark.read.parquet(staging)
+    rows.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         partition
     ).parquet(target)
 
@@ -114,7 +121,7 @@ def streaming_daily_sensor_means(
     table once the available input is processed.
     """
     root = f"{stage_root(spark, source_dir, out_dir)}/stream/daily_sensor_means"
-    store, output, staging = f"{root}/readings", f"{root}/output", f"{root}/staging"
+    store, output = f"{root}/readings", f"{root}/output"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -123,7 +130,8 @@ def streaming_daily_sensor_means(
             batch.unpersist()
             return
         touched = spark.read.parquet(store).filter(F.col("date").isin(dates)).drop("date")
-        _swap_partitions(spark, ev.daily_sensor_means(touched), output, staging, "date")
+        # the means are computed from the store, so they are written in place
+        _swap_partitions(spark, ev.daily_sensor_means(touched), output, None, "date")
         batch.unpersist()
 
     _run(_stream(spark, log_path(source_dir, "telemetry"), "telemetry", max_files_per_trigger), handle, f"{root}/checkpoint")
