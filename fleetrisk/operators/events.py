@@ -244,3 +244,71 @@ __all__ = [
     "time_between_failures",
     "with_machine_attributes",
 ]
+
+
+def error_lead_times(failures: DataFrame, errors: DataFrame, codes: Sequence[str] = ERROR_CODES) -> DataFrame:
+    """Per failure: whole days since each error code last fired on the machine.
+
+    One row per distinct ``(machineID, datetime, failure)``; column
+    ``days_since_<code>`` is null when the code has not fired on the machine
+    at or before the failure instant.  An error at the failure instant counts.
+
+    The lookup is exact and bounded per machine whatever the error rate:
+
+    * errors on the failure's own date join the failure on
+      ``(machineID, date)`` and keep those not after it;
+    * earlier dates are first reduced to the last instant per machine, code
+      and date, and a running ``last`` over the machine's dates (failures
+      ordered before that date's errors) carries it forward, so a window
+      partition holds at most ``codes x dates`` rows per machine.
+    """
+    fails = (
+        failures.filter(F.col("machineID").isNotNull() & F.col("datetime").isNotNull())
+        .select("machineID", "datetime", "failure")
+        .distinct()
+        .withColumn("date", F.to_date("datetime"))
+    )
+    errs = errors.filter(
+        F.col("machineID").isNotNull() & F.col("datetime").isNotNull() & F.col("errorID").isin(list(codes))
+    ).select("machineID", "datetime", "errorID", F.to_date("datetime").alias("date"))
+    keys = ["machineID", "datetime", "failure"]
+
+    # same date, not after the failure
+    e = errs.select("machineID", "date", F.col("datetime").alias("error_time"), "errorID")
+    same_day = (
+        fails.join(e, ["machineID", "date"])
+        .filter(F.col("error_time") <= F.col("datetime"))
+        .groupBy(*keys)
+        .agg(*[F.max(F.when(F.col("errorID") == F.lit(c), F.col("error_time"))).alias(f"__same_{c}") for c in codes])
+    )
+
+    # earlier dates: last instant per machine, code and date, carried forward
+    daily = errs.groupBy("machineID", "date").agg(
+        *[F.max(F.when(F.col("errorID") == F.lit(c), F.col("datetime"))).alias(f"__t_{c}") for c in codes]
+    )
+    points = daily.select(
+        "machineID", "date", F.lit(1).alias("__kind"),
+        F.lit(None).cast("string").alias("failure"), F.lit(None).alias("datetime").cast(fails.schema["datetime"].dataType),
+        *[f"__t_{c}" for c in codes],
+    ).unionByName(
+        fails.select(
+            "machineID", "date", F.lit(0).alias("__kind"), "failure", "datetime",
+            *[F.lit(None).cast(daily.schema[f"__t_{c}"].dataType).alias(f"__t_{c}") for c in codes],
+        )
+    )
+    before = Window.partitionBy("machineID").orderBy("date", "__kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = points.select(
+        "machineID", "datetime", "failure", "__kind",
+        *[F.last(f"__t_{c}", ignorenulls=True).over(before).alias(f"__prev_{c}") for c in codes],
+    ).filter(F.col("__kind") == 0).drop("__kind")
+
+    out = earlier.join(same_day, keys, "left")
+    return out.select(
+        *keys,
+        *[
+            whole_days_between(F.coalesce(F.col(f"__same_{c}"), F.col(f"__prev_{c}")), F.col("datetime")).alias(
+                f"days_since_{c}"
+            )
+            for c in codes
+        ],
+    )

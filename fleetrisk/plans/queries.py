@@ -114,6 +114,17 @@ def time_between_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     return _flow(spark, source_dir).time_between_failures
 
 
+def error_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per failure, whole days since each error code last fired on the machine.
+
+    Quantifies how far ahead of a failure each error code gives warning: a
+    code that reliably fires a day or two before failures is a candidate
+    feature or alert.
+    """
+    logs = _flow(spark, source_dir).logs
+    return ev.error_lead_times(logs.failures, logs.errors)
+
+
 def maintenance_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return _flow(spark, source_dir).maintenance_intervals
 
