@@ -26,6 +26,7 @@ from fleetrisk.functions import round_to_step as round_step
 from fleetrisk.operators import cox
 from fleetrisk.operators import distributions as dist
 from fleetrisk.operators import events as ev
+from fleetrisk.operators import evaluation
 from fleetrisk.operators import features as fe
 from fleetrisk.operators import lifecycle as lc
 from fleetrisk.operators import prioritize as pr
@@ -355,6 +356,17 @@ def cox_training_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return sc.select("component_instance_id", "date", "machineID", *HAZARD, *PROBA)
 
 
+def held_out_concordance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Concordance of each component model's partial hazard on the held-out rows.
+
+    Judges the ranking with the logs alone: at every clock value, does the
+    part that fails carry a higher score than the parts at risk that do not?
+    Each model is judged on the rows and event it was trained on.
+    """
+    flow = _flow(spark, source_dir)
+    return evaluation.concordance(flow.scored, cox.component_specs(flow.risk_set))
+
+
 def cox_static_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Time-fixed Cox model per component, one row per installed part.
 
