@@ -5,7 +5,9 @@ Design
 * Covariates are standardised on the training rows of each model.  Rows are
   collapsed to ``(model_key, start, end, x...) -> rows, events`` and
   checkpointed: every Newton pass reads that compact table, not the lineage.
-* One Newton pass is one aggregation for **all** models at once.  Each row
+* One Newton pass is one aggregation for **all** models at once, and for
+  several step lengths along each model's Newton direction, so the line
+  search costs no extra pass when the full step overshoots.  Each row
   adds its weighted sums at ``end`` and subtracts them at ``start``; a
   descending running sum over the per-time totals of one model then gives
   the risk-set sums ``S0, S1, S2`` at each event time (a row is at risk on
@@ -223,6 +225,10 @@ def _case(keys: Sequence[str], values: Sequence[float]) -> Column:
     return expr.otherwise(F.lit(0.0))
 
 
+# Step lengths tried in one pass along a Newton direction, longest first.
+STEP_FRACTIONS = (1.0, 0.5, 0.25, 0.125)
+
+
 def _pairs(p: int) -> list[tuple[int, int]]:
     return [(j, k) for j in range(p) for k in range(j, p)]
 
@@ -273,12 +279,18 @@ def time_table(collapsed: DataFrame, keys: Sequence[str], gammas: dict[str, np.n
 
 
 def _eta_sql(p: int) -> str:
-    """Each row's linear predictor, with the coefficients joined from the
-    one-row-per-model ``gammas`` table (broadcast: its size is the number of
-    models).  Coefficients enter as data, not literals, so every pass runs
-    the same generated code and Spark compiles it once per fit."""
+    """Each row's linear predictor at every candidate point of its model.
+
+    The ``gammas`` table holds one row per model and candidate ``cand``
+    (broadcast: its size is models x candidates, a handful of rows).  A row
+    meets each candidate of its model, so one pass evaluates several points.
+    Coefficients enter as data, not literals, so every pass runs the same
+    generated code and Spark compiles it once per fit."""
     eta = " + ".join(f"c.z_{j} * g.g_{j}" for j in range(p)) or "0D"
-    return f"SELECT /*+ BROADCAST(g) */ c.*, {eta} AS eta FROM {{collapsed}} c JOIN {{gammas}} g ON c.model_key = g.model_key"
+    return (
+        f"SELECT /*+ BROADCAST(g) */ c.*, g.cand, {eta} AS eta "
+        "FROM {collapsed} c JOIN {gammas} g ON c.model_key = g.model_key"
+    )
 
 
 def _pass_sql(p: int) -> str:
@@ -306,7 +318,7 @@ def _pass_sql(p: int) -> str:
     totals += [f"SUM(a2_{j}_{k} / a0 - (a1_{j} / a0) * (a1_{k} / a0)) AS i_{j}_{k}" for j, k in pairs]
     return f"""
 WITH weighted AS (
-    SELECT model_key, start, end, rows, events, {', '.join(z)}, eta, EXP(eta) AS w
+    SELECT model_key, cand, start, end, rows, events, {', '.join(z)}, eta, EXP(eta) AS w
     FROM ({_eta_sql(p)})
 ),
 points AS (
@@ -317,22 +329,22 @@ points AS (
         named_struct('time', start, 'sign', -1D, 'ev', 0D))) pt
 ),
 per_time AS (
-    SELECT model_key, time, {', '.join(sums)}
-    FROM (SELECT model_key, time, ev, eta, {', '.join(z)}, {', '.join(risk + fail)} FROM points)
-    GROUP BY model_key, time
+    SELECT model_key, cand, time, {', '.join(sums)}
+    FROM (SELECT model_key, cand, time, ev, eta, {', '.join(z)}, {', '.join(risk + fail)} FROM points)
+    GROUP BY model_key, cand, time
 ),
 event_times AS (
     SELECT * FROM (
-        SELECT model_key, time, {', '.join(running)}
+        SELECT model_key, cand, time, {', '.join(running)}
         FROM per_time
-        WINDOW later AS (PARTITION BY model_key ORDER BY time DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+        WINDOW later AS (PARTITION BY model_key, cand ORDER BY time DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
     ) WHERE d > 0
 ),
 ties AS (
-    SELECT model_key, l, eta_ev, {', '.join(f'zev_{j}' for j in range(p))}, {', '.join(a)}
+    SELECT model_key, cand, l, eta_ev, {', '.join(f'zev_{j}' for j in range(p))}, {', '.join(a)}
     FROM event_times LATERAL VIEW explode(sequence(0, CAST(d AS INT) - 1)) x AS l
 )
-SELECT model_key, {', '.join(totals)} FROM ties GROUP BY model_key
+SELECT model_key, cand, {', '.join(totals)} FROM ties GROUP BY model_key, cand
 """
 
 
@@ -358,35 +370,35 @@ def _unit_pass_sql(p: int) -> str:
     totals += [f"SUM(a2_{j}_{k} / a0 - (a1_{j} / a0) * (a1_{k} / a0)) AS i_{j}_{k}" for j, k in pairs]
     return f"""
 WITH weighted AS (
-    SELECT model_key, end, rows, CAST(events AS DOUBLE) AS ev, {', '.join(f'z_{j}' for j in range(p))}, eta, EXP(eta) AS w
+    SELECT model_key, cand, end, rows, CAST(events AS DOUBLE) AS ev, {', '.join(f'z_{j}' for j in range(p))}, eta, EXP(eta) AS w
     FROM ({_eta_sql(p)})
 ),
 event_times AS (
-    SELECT * FROM (SELECT model_key, end, {', '.join(sums)} FROM weighted GROUP BY model_key, end) WHERE d > 0
+    SELECT * FROM (SELECT model_key, cand, end, {', '.join(sums)} FROM weighted GROUP BY model_key, cand, end) WHERE d > 0
 ),
 ties AS (
-    SELECT model_key, l, eta_ev, {', '.join(f'zev_{j}' for j in range(p))}, {', '.join(a)}
+    SELECT model_key, cand, l, eta_ev, {', '.join(f'zev_{j}' for j in range(p))}, {', '.join(a)}
     FROM event_times LATERAL VIEW explode(sequence(0, CAST(d AS INT) - 1)) x AS l
 )
-SELECT model_key, {', '.join(totals)} FROM ties GROUP BY model_key
+SELECT model_key, cand, {', '.join(totals)} FROM ties GROUP BY model_key, cand
 """
 
 
-def newton_pass(
-    collapsed: DataFrame, keys: Sequence[str], gammas: dict[str, np.ndarray], p: int, unit: bool = False
-) -> dict:
-    """Log-likelihood, gradient and information of every model at ``gammas`` (unpenalised).
+def newton_pass(collapsed: DataFrame, points: dict[tuple[str, int], np.ndarray], p: int, unit: bool = False) -> dict:
+    """Log-likelihood, gradient and information (unpenalised) at each point.
 
-    One aggregation job: per-time risk sums, a running sum per model (not
-    needed when every row spans one clock unit), the Efron terms of each
-    event time, and one row per model back to the driver.
+    ``points`` maps ``(model_key, candidate)`` to a coefficient vector.  One
+    aggregation job: per-time risk sums, a running sum per model and
+    candidate (not needed when every row spans one clock unit), the Efron
+    terms of each event time, and one row per point back to the driver.
     """
     pairs = _pairs(p)
     spark = collapsed.sparkSession
-    schema = T.StructType([T.StructField("model_key", T.StringType())] + [
-        T.StructField(f"g_{j}", T.DoubleType()) for j in range(p)
-    ])
-    gam = spark.createDataFrame([(k, *[float(v) for v in gammas[k]]) for k in keys], schema)
+    schema = T.StructType(
+        [T.StructField("model_key", T.StringType()), T.StructField("cand", T.IntegerType())]
+        + [T.StructField(f"g_{j}", T.DoubleType()) for j in range(p)]
+    )
+    gam = spark.createDataFrame([(k, c, *[float(v) for v in g]) for (k, c), g in points.items()], schema)
     sql = _unit_pass_sql(p) if unit else _pass_sql(p)
     totals = spark.sql(sql, collapsed=collapsed, gammas=gam)
     out = {}
@@ -395,7 +407,7 @@ def newton_pass(
         info = np.zeros((p, p))
         for j, k in pairs:
             info[j, k] = info[k, j] = r[f"i_{j}_{k}"]
-        out[r["model_key"]] = (r["ll"], g, info)
+        out[(r["model_key"], r["cand"])] = (r["ll"], g, info)
     return out
 
 
@@ -509,19 +521,16 @@ def fit_cox(
     n_rows = {k: (stats[k]["n"] if k in stats else 0) for k in keys}
     lam = {k: n_rows[k] * penalizer for k in keys}
 
-    def penalised(k, res):
+    def penalised(k, point, res):
         ll, g, info = res
-        gk = gam_try[k]
         act = active[k]
         return (
-            ll - 0.5 * lam[k] * float(gk @ gk),
-            (g - lam[k] * gk)[act],
+            ll - 0.5 * lam[k] * float(point @ point),
+            (g - lam[k] * point)[act],
             (info + lam[k] * np.eye(p))[np.ix_(act, act)],
         )
 
-    gam_try = {k: gam[k].copy() for k in keys}
     with_events = [k for k in keys if k in stats and stats[k]["events"] and active[k].any()]
-    cur = {}
     iters = {k: 0 for k in keys}
     status = {}
     for k in keys:
@@ -532,18 +541,17 @@ def fit_cox(
         elif not active[k].any():
             status[k] = "all covariates constant: coefficients 0"
     pending = list(with_events)
-    step = {k: 1.0 for k in keys}
-    delta = {k: np.zeros(p) for k in keys}
-    cur_raw = {}
+    cur, cur_raw = {}, {}
     if pending:
-        res = newton_pass(collapsed, keys, gam_try, p, unit)
+        res = newton_pass(collapsed, {(k, 0): gam[k] for k in pending}, p, unit)
         for k in pending:
-            cur[k] = penalised(k, res[k]) if k in res else None
-            if k in res:
-                cur_raw[k] = res[k]
+            if (k, 0) in res:
+                cur[k] = penalised(k, gam[k], res[(k, 0)])
+                cur_raw[k] = res[(k, 0)]
     while pending:
+        direction = {}
         for k in list(pending):
-            if cur.get(k) is None:
+            if k not in cur:
                 status[k] = "no event times"
                 pending.remove(k)
                 continue
@@ -560,37 +568,47 @@ def fit_cox(
             if float(np.max(np.abs(full))) < tol:
                 # the next step is below tolerance: take it without another pass
                 gam[k] = gam[k] + full
-                gam_try[k] = gam[k].copy()
                 status[k] = "converged"
                 pending.remove(k)
                 continue
-            delta[k] = full
-            step[k] = 1.0
-            gam_try[k] = gam[k] + full
+            direction[k] = full
         if not pending:
             break
-        # evaluate proposals; halve rejected steps until the objective does not fall
+        # one pass evaluates several step lengths along each Newton direction and
+        # keeps the best; when all lower the objective, shorter ones are tried
+        scale = {k: 1.0 for k in pending}
         waiting = list(pending)
-        for _ in range(30):
-            res = newton_pass(collapsed, keys, gam_try, p, unit)
-            rejected = []
+        for _ in range(8):
+            pts = {(k, i): gam[k] + scale[k] * f * direction[k] for k in waiting for i, f in enumerate(STEP_FRACTIONS)}
+            res = newton_pass(collapsed, pts, p, unit)
+            shorter = []
             for k in waiting:
-                new = penalised(k, res[k])
-                if new[0] < cur[k][0] - 1e-12 * max(1.0, abs(cur[k][0])) and step[k] > 1e-6:
-                    step[k] /= 2.0
-                    gam_try[k] = gam[k] + step[k] * delta[k]
-                    rejected.append(k)
-                else:
-                    moved = float(np.max(np.abs(gam_try[k] - gam[k])))
-                    gam[k] = gam_try[k].copy()
-                    cur[k] = new
-                    cur_raw[k] = res[k]
-                    iters[k] += 1
-                    if moved < tol:
-                        status[k] = "converged"
-                    elif iters[k] >= max_iter:
-                        status[k] = "maximum iterations reached"
-            waiting = rejected
+                floor = cur[k][0] - 1e-12 * max(1.0, abs(cur[k][0]))
+                best = None
+                for i in range(len(STEP_FRACTIONS)):
+                    if (k, i) in res:
+                        new = penalised(k, pts[(k, i)], res[(k, i)])
+                        if best is None or new[0] > best[0][0]:
+                            best = (new, i)
+                if best is None:
+                    status[k] = "no event times"
+                    continue
+                smallest = scale[k] * STEP_FRACTIONS[-1]
+                if best[0][0] < floor and smallest > 1e-6:
+                    scale[k] = smallest / 2.0
+                    shorter.append(k)
+                    continue
+                new, i = best
+                moved = float(np.max(np.abs(pts[(k, i)] - gam[k])))
+                gam[k] = pts[(k, i)].copy()
+                cur[k] = new
+                cur_raw[k] = res[(k, i)]
+                iters[k] += 1
+                if moved < tol:
+                    status[k] = "converged"
+                elif iters[k] >= max_iter:
+                    status[k] = "maximum iterations reached"
+            waiting = shorter
             if not waiting:
                 break
         pending = [k for k in pending if k not in status]
