@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrisk.llm import bpe, language, packing, simhash, substrings
+from fleetrisk.llm import bpe, embeddings, language, nearest, ngrams, packing, simhash, substrings, wrappers
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +68,26 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate class of each embedding."""
+    return embeddings.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    whole = F.expr("transform(embedding, x -> cast(floor(1024 * cast(x as double)) as long))")
+    sound = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < float('infinity'))")
+    rows = _table(spark, folder, "embeddings").filter(sound).select("vec_id", whole.alias("vector"))
+    return nearest.top_products(rows, rows.filter("vec_id % 100 = 0"), 10)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page."""
+    return wrappers.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under an n-gram model of all of them."""
+    return ngrams.score(_table(spark, folder, "documents"))

@@ -28,7 +28,7 @@ from fleetrisk.session import ship_package
 
 LENGTH = 100
 GRAM = 20
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 21
 
 
 def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -197,7 +197,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
         for b in batches:
             for doc, data in zip(b.column(0), b.column(1)):
                 raw = data.as_buffer()
-                if raw is None or raw.size < length:
+                if not doc.is_valid or raw.size < length:
                     continue
                 anchor, start, windows = segments(np.frombuffer(raw, np.uint8), length, gram)
                 view = memoryview(raw)
@@ -219,9 +219,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     )
     ends = (F.col("start") + F.col("windows") + (length - 1)).cast("long").alias("end")
     copies = marked.filter("copy").select("doc_id", F.col("start").cast("long").alias("start"), ends)
+    firsts = marked.filter("not copy").withColumnRenamed("doc_id", "id")
     texts = (
-        marked.filter("not copy")
-        .join(docs, "doc_id")
+        docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("id")))
         .select("anchor", "doc_id", "start", "windows", F.expr(f"substring(data, start + 1, windows + {length - 1})").alias("data"))
     )
     compared = (
@@ -240,8 +240,8 @@ def remove_repeats(
     remaining bytes.  A byte goes when a string of ``length`` bytes over it
     also starts in a document of smaller id, or further left in its own.
     Null text counts as empty.  Rows that repeat an id with the same text are
-    one document and are returned as often as they come; an empty table gives
-    an empty result.  With ``whole_characters``, what a cut leaves of a
+    one document and are returned as often as they come; rows without id stay
+    whole; an empty table gives an empty result.  With ``whole_characters``, what a cut leaves of a
     character goes too, so ``kept`` is valid UTF-8.
     """
     ship_package(docs.sparkSession)
@@ -276,6 +276,8 @@ def remove_repeats(
                 [b.column(0), sizes, pa.array(removed, kind), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"]
             )
 
-    return rows.join(spans, "doc_id", "left").mapInArrow(
+    # null-safe like the join that fetches the segments' texts, so both use one shuffle of the documents
+    found = rows.join(spans.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    return found.select("doc_id", "data", "spans").mapInArrow(
         run, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
     )
