@@ -719,15 +719,15 @@ def score(fit: CoxFit, rows: DataFrame, time_col: str = "end") -> DataFrame:
     """Every model applied to every row: ``<key>_partial_hazard`` and ``<key>_failure_proba``.
 
     The baseline is resolved once per distinct clock value, pivoted to one
-    column per model, and joined back on the clock (a table bounded by the
-    longest part life, which AQE broadcasts when small).
+    column per model, and broadcast back on the clock: the table has one row per
+    day of the longest part life, so the scored rows are never shuffled by clock.
     """
     keys = [s.key for s in fit.specs]
     asof = baseline_asof(fit.baseline, rows, keys, time_col)
     wide = asof.groupBy(time_col).agg(
         *[F.max(F.when(F.col("model_key") == F.lit(k), F.col("h0"))).alias(f"__h0_{k}") for k in keys]
     )
-    scored = rows.join(wide, time_col, "left").select("*", *partial_hazard_columns(fit))
+    scored = rows.join(F.broadcast(wide), time_col, "left").select("*", *partial_hazard_columns(fit))
     return scored.select(
         *[c for c in scored.columns if not c.startswith("__h0_")],
         *[

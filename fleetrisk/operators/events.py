@@ -173,11 +173,13 @@ def daily_sensor_means(telemetry: DataFrame) -> DataFrame:
 
 
 def _timeline_events(errors: DataFrame, maintenance: DataFrame, failures: DataFrame) -> DataFrame:
-    """The three logs as one long (machineID, date, flag) table of the 13 flags."""
+    """The three logs as one long (machineID, date, flag) table of the 13 flags.
+
+    Each log sets the flags of its own codes only."""
     parts = [
-        errors.select("machineID", "datetime", F.col("errorID").alias("flag")),
-        maintenance.select("machineID", "datetime", F.col("comp").alias("flag")),
-        failures.select(
+        errors.filter(F.col("errorID").isin(list(ERROR_CODES))).select("machineID", "datetime", F.col("errorID").alias("flag")),
+        maintenance.filter(F.col("comp").isin(list(COMPONENTS))).select("machineID", "datetime", F.col("comp").alias("flag")),
+        failures.filter(F.col("failure").isin(list(COMPONENTS))).select(
             "machineID", "datetime", F.concat(F.col("failure"), F.lit("_failure")).alias("flag")
         ),
     ]

@@ -225,18 +225,18 @@ def lagged_features(train: DataFrame, flags=ANOMALY_FLAG_COLUMNS, lag_rows: int
 
     The lag counts rows, not days.  The first rows of each part take the
     mean of the lagged column over all training rows, cast back to the
-    column's integer type (so 0 unless every lagged flag is 1).  The mean is
-    a scalar subquery over the lagged table.
+    column's integer type (so 0 unless every lagged flag is 1).  The means
+    are one scalar subquery over the lagged table.
     """
     w = Window.partitionBy("component_instance_id").orderBy("date")
     lagged = train.select(
         *[c for c in train.columns if c not in flags],
         *[F.lag(c, lag_rows).over(w).alias(c) for c in flags],
     )
-    means = lagged.agg(*[F.avg(c).alias(c) for c in flags])
+    means = lagged.agg(F.struct(*[F.avg(c).alias(c) for c in flags]).alias("means")).scalar()
     return lagged.select(
         *[c for c in lagged.columns if c not in flags],
-        *[F.coalesce(F.col(c), means.select(c).scalar().cast("int")).cast("int").alias(c) for c in flags],
+        *[F.coalesce(F.col(c), means[c].cast("int")).cast("int").alias(c) for c in flags],
     )
 
 

@@ -92,7 +92,7 @@ def component_state_wide(held_with_install: DataFrame) -> DataFrame:
 def risk_table(scored: DataFrame) -> DataFrame:
     """The dashboard table: machine-level features, component state and
     per-component probabilities, one row per machine-day having all four
-    components, sorted by machine and date.
+    components.
 
     ``scored`` must carry ``install_date`` (see :func:`with_install_date`).
     """
@@ -110,10 +110,8 @@ def risk_table(scored: DataFrame) -> DataFrame:
     state = [f"{k}_{c}" for k in ("end", "component_instance", "component_install_date") for c in COMPONENTS]
     rest = [c for c in machine_cols if c not in lead]
     return (
-        out.filter(_all_present())
-        .select(*lead, *[F.col(f"end_{c}").cast("int").alias(f"end_{c}") for c in COMPONENTS],
+        out.filter(_all_present()).select(*lead, *[F.col(f"end_{c}").cast("int").alias(f"end_{c}") for c in COMPONENTS],
                 *[s for s in state if not s.startswith("end_")], *PROBA, *rest)
-        .orderBy("machineID", "date")
     )
 
 

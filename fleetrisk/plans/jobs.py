@@ -26,8 +26,9 @@ from fleetrisk.operators import prioritize as pr
 from fleetrisk.operators import survival as sv
 from fleetrisk.plans import queries as q
 from fleetrisk.plans.flow import FleetFlow
-from fleetrisk.plans.storage import read_table, stage_root, table_complete, write_table
+from fleetrisk.plans.storage import fingerprint, input_signature, mark_stage, read_table, stage_mark, stage_root, write_table
 from fleetrisk.sources import LOG_NAMES, clean_log, ingest_counts, quarantine, read_logs
+from fleetrisk.sources.logs import log_path
 
 SUMMARY_SCHEMA = T.StructType([T.StructField("output", T.StringType()), T.StructField("row_count", T.LongType())])
 
@@ -40,10 +41,23 @@ EDA_TABLES = (
 )
 MODEL_TABLES = ("sensor_anomalies", "component_day_failures", "model_table")
 SCORING_TABLES = ("cox_fit", "cox_baseline_hazard", "cox_fit_status", "score_components")
+STAGES = ("eda", "model", "scoring", "risk")
 
 
-def _root(spark, source_dir, out_dir, split_date=SPLIT_DATE):
-    return stage_root(spark, source_dir, out_dir, split_date=split_date)
+def _root(spark, source_dir, out_dir):
+    return stage_root(spark, source_dir, out_dir)
+
+
+def _key(spark, source_dir, stage, split_date=SPLIT_DATE) -> str:
+    """The input files of a stage and the parameters that matter to it."""
+    files = input_signature(spark, [log_path(source_dir, n) for n in LOG_NAMES])
+    return fingerprint(files, *([split_date] if stage in ("scoring", "risk") else []))
+
+
+def _start(spark, root, stage) -> None:
+    for later in STAGES[STAGES.index(stage):]:
+        if stage_mark(spark, root, later):
+            mark_stage(spark, root, later, "")
 
 
 def _write_all(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> DataFrame:
@@ -55,14 +69,6 @@ def _write_all(spark: SparkSession, root: str, tables: dict[str, DataFrame]) ->
     return spark.createDataFrame(counts, SUMMARY_SCHEMA)
 
 
-def _complete(spark, root, names) -> bool:
-    return all(table_complete(spark, f"{root}/{n}") for n in names)
-
-
-def _summary_of(spark, root, names) -> DataFrame:
-    return spark.createDataFrame([(n, read_table(spark, f"{root}/{n}").count()) for n in names], SUMMARY_SCHEMA)
-
-
 def raw_log_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the five logs with declared schemas and write clean tables plus a
     quarantine of rows without machine or timestamp; returns the counts."""
@@ -84,9 +90,10 @@ def raw_log_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = N
 
 def eda_tables_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage 1: failure shares, failure gaps, maintenance intervals and the daily timeline."""
-    root = _root(spark, source_dir, out_dir)
+    root, key = _root(spark, source_dir, out_dir), _key(spark, source_dir, "eda")
+    _start(spark, root, "eda")
     flow = FleetFlow(spark, source_dir)
-    return _write_all(
+    summary = _write_all(
         spark,
         root,
         {
@@ -97,14 +104,18 @@ def eda_tables_build(spark: SparkSession, source_dir: str, out_dir: str | None =
             "daily_timeline": flow.timeline,
         },
     )
+    mark_stage(spark, root, "eda", key)
+    return summary
 
 
 def model_table_build(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage 2: anomaly features, the instance-day panel and the model table,
     starting from the written daily timeline (built first when absent)."""
     root = _root(spark, source_dir, out_dir)
-    if not table_complete(spark, f"{root}/daily_timeline"):
+    key = _key(spark, source_dir, "model")
+    if stage_mark(spark, root, "eda") != key:
         eda_tables_build(spark, source_dir, out_dir)
+    _start(spark, root, "model")
     flow = FleetFlow(spark, source_dir, stages={"daily_timeline": read_table(spark, f"{root}/daily_timeline")})
     summary = _write_all(spark, root, {"sensor_anomalies": flow.anomalies, "component_day_failures": flow.panel})
     staged = FleetFlow(
@@ -115,13 +126,16 @@ def model_table_build(spark: SparkSession, source_dir: str, out_dir: str | None
             "component_day_failures": read_table(spark, f"{root}/component_day_failures"),
         },
     )
-    return summary.unionByName(_write_all(spark, root, {"model_table": staged.model_table}))
+    summary = summary.unionByName(_write_all(spark, root, {"model_table": staged.model_table}))
+    mark_stage(spark, root, "model", key)
+    return summary
 
 
 def _scoring(spark: SparkSession, source_dir: str, out_dir: str | None, split_date: str) -> str:
-    root = _root(spark, source_dir, out_dir, split_date)
-    if not table_complete(spark, f"{root}/model_table"):
+    root, key = _root(spark, source_dir, out_dir), _key(spark, source_dir, "scoring", split_date)
+    if stage_mark(spark, root, "model") != _key(spark, source_dir, "model"):
         model_table_build(spark, source_dir, out_dir)
+    _start(spark, root, "scoring")
     flow = FleetFlow(spark, source_dir, split_date=split_date,
                      stages={"model_table": read_table(spark, f"{root}/model_table")})
     fit = flow.fit
@@ -138,6 +152,7 @@ def _scoring(spark: SparkSession, source_dir: str, out_dir: str | None, split_da
             "score_components": flow.scored,
         },
     )
+    mark_stage(spark, root, "scoring", key)
     return root
 
 
@@ -163,21 +178,23 @@ def fleet_risk_ranking(
 ) -> DataFrame:
     """The end-to-end job: every stage, the risk table and the ranked list.
 
-    With ``resume``, stages whose tables are complete are not rerun, so a job
-    stopped at any point continues from its last completed stage.
+    With ``resume``, stages built from the same input files and parameters are
+    not rerun, so a job stopped at any point continues from its last completed
+    stage, and changed input or another split date gives a new ranking.
     """
-    root = _root(spark, source_dir, out_dir, split_date)
-    if not (resume and _complete(spark, root, EDA_TABLES)):
-        eda_tables_build(spark, source_dir, out_dir)
-    if not (resume and _complete(spark, root, MODEL_TABLES)):
-        model_table_build(spark, source_dir, out_dir)
-    if not (resume and _complete(spark, root, SCORING_TABLES)):
+    root, key = _root(spark, source_dir, out_dir), _key(spark, source_dir, "scoring", split_date)
+    if not resume:
+        _start(spark, root, "eda")
+    if stage_mark(spark, root, "scoring") != key:
         _scoring(spark, source_dir, out_dir, split_date)
-    if not (resume and table_complete(spark, f"{root}/risk_table")):
+    if stage_mark(spark, root, "risk") != key:
+        _start(spark, root, "risk")
         scored = read_table(spark, f"{root}/score_components")
-        write_table(pr.risk_table(pr.with_install_date(scored)), f"{root}/risk_table")
+        write_table(pr.risk_table(pr.with_install_date(scored)).orderBy("machineID", "date"), f"{root}/risk_table")
+        mark_stage(spark, root, "risk", key)
     risk = read_table(spark, f"{root}/risk_table")
-    when = date if date is not None else q._value(risk.agg(F.max("date")))
+    # without held-out rows every date, the split date too, has an empty list
+    when = date if date is not None else q._value(risk.agg(F.max("date"))) or split_date
     ranked_path = f"{root}/ranked/{when}_{top_n}"
     write_table(pr.top_machines(risk, when, top_n, "max"), ranked_path)
     return read_table(spark, ranked_path).orderBy("rank")

@@ -336,7 +336,7 @@ def baseline_hazard_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = flow.held.select(
         "component_instance_id", "date", "end", F.explode(F.array(*[F.lit(k) for k in keys])).alias("model_key")
     )
-    return rows.join(asof, ["model_key", "end"], "left").select(
+    return rows.join(F.broadcast(asof), ["model_key", "end"], "left").select(
         "component_instance_id", "date", "model_key", "end", F.coalesce(F.col("h0"), F.lit(0.0)).alias("h0")
     )
 
@@ -416,7 +416,7 @@ def component_state_wide(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def risk_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _flow(spark, source_dir).risk
+    return _flow(spark, source_dir).risk.orderBy("machineID", "date")
 
 
 def _risk_date(flow: FleetFlow, date):
@@ -425,11 +425,13 @@ def _risk_date(flow: FleetFlow, date):
 
 def top_machines_by_max_risk(spark: SparkSession, source_dir: str, date=None, top_n: int = 10) -> DataFrame:
     flow = _flow(spark, source_dir)
+    flow.risk.persist()  # read for the default date, then ranked
     return pr.top_machines(flow.risk, _risk_date(flow, date), top_n, "max")
 
 
 def top_machines_by_mean_risk(spark: SparkSession, source_dir: str, date=None, top_n: int = 10) -> DataFrame:
     flow = _flow(spark, source_dir)
+    flow.risk.persist()  # read for the default date, then ranked
     return pr.top_machines(flow.risk, _risk_date(flow, date), top_n, "mean")
 
 

@@ -8,9 +8,10 @@ name is a fingerprint of the source and the job parameters, so runs over
 different inputs never mix and a rerun over the same input finds its
 earlier stages.
 
-A stage is complete when every table it writes has Spark's ``_SUCCESS``
-marker, which the committer writes only after all task outputs are in
-place; a job stopped halfway leaves no marker and is redone.
+Each finished stage leaves a mark that names the input files (path, size and
+time) and the parameters it was built from.  A stage is reused only when its
+mark matches; a stage that starts again takes back the marks of itself and of
+all later ones, so a stopped or outdated stage is redone with all that follow.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_base(spark: SparkSession) -> str | None:
-    """The configured shared checkpoint folder, or None when the session names none."""
-    sc = spark.sparkContext
-    conf = sc.getConf().get("spark.checkpoint.dir", None)
-    return conf or sc.getCheckpointDir()
+    """The session's shared checkpoint folder, or None when it has none.
+
+    Spark keeps each application's files in a folder of its own below it."""
+    own = spark.sparkContext.getCheckpointDir()
+    return own.rstrip("/").rpartition("/")[0] if own else None
 
 
 def fingerprint(*parts) -> str:
@@ -41,8 +43,6 @@ def stage_root(spark: SparkSession, source_dir: str, out_dir: str | None = None,
     if out_dir:
         return out_dir.rstrip("/")
     base = checkpoint_base(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     key = fingerprint(_abs(source_dir), *sorted(params.items()))
     return f"{base.rstrip('/')}/fleetrisk-stages/{key}"
 
@@ -58,6 +58,37 @@ def table_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def input_signature(spark: SparkSession, paths: list[str]) -> str:
+    """Changes whenever a file of the inputs is added, removed or rewritten."""
+    found = []
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        files = fs.listFiles(p, True) if fs.exists(p) else None
+        while files is not None and files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return fingerprint(*sorted(found))
+
+
+def stage_mark(spark: SparkSession, root: str, stage: str) -> str:
+    """What a finished stage was built from; empty when it is not finished."""
+    fs, p = _fs_path(spark, f"{root}/_stages/{stage}")
+    if not fs.exists(p) or not fs.getFileStatus(p).getLen():
+        return ""
+    stream = fs.open(p)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
+
+
+def mark_stage(spark: SparkSession, root: str, stage: str, key: str) -> None:
+    fs, p = _fs_path(spark, f"{root}/_stages/{stage}")
+    stream = fs.create(p, True)
+    stream.writeUTF(key)
+    stream.close()
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``."""
     w = df.write.mode("overwrite")

@@ -67,13 +67,21 @@ def _swap_partitions(spark: SparkSession, rows: DataFrame, target: str, staging:
     computed from other tables (``staging=None``) are written directly.
     """
     if staging is not None:
-        rows.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(staging)
+        staged = rows.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        staged.partitionBy(partition).parquet(staging)
         rows = spark.read.parquet(staging)
     rows.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         partition
     ).parquet(target)
 
 
+def _finish_swap(spark: SparkSession, target: str, staging: str, partition: str) -> None:
+    """Repeat the last swap, which a stop may have cut between removing the old
+    partitions and placing the new ones.  Doing a finished swap again changes nothing."""
+    if _exists(spark, f"{staging}/_SUCCESS"):
+        _swap_partitions(spark, spark.read.parquet(staging), target, None, partition)
+
+
 def _null_safe_keys(left: DataFrame, right: DataFrame, cols):
     cond = None
     for c in cols:
@@ -93,7 +101,8 @@ def _append_new_readings(spark: SparkSession, batch: DataFrame, store: str) -> t
     dates = [r[0] for r in clean.select("date").distinct().collect()]
     new = clean
     if _exists(spark, store) and dates:
-        held = spark.read.parquet(store).filter(F.col("date").isin(dates))
+        # the declared schema also reads a store whose first write was cut short
+        held = spark.read.schema(clean.schema).parquet(store).filter(F.col("date").isin(dates))
         cols = ["datetime", "machineID", *SENSOR_COLUMNS]
         new = clean.join(held, _null_safe_keys(clean, held, cols), "left_anti")
     if dates:
@@ -161,6 +170,7 @@ def streaming_daily_event_flags(
         merged = merged.groupBy("machineID", "date").agg(*[F.max(c).cast("int").alias(c) for c in ERROR_CODES])
         _swap_partitions(spark, merged, output, staging, "date")
 
+    _finish_swap(spark, output, staging, "date")
     _run(_stream(spark, log_path(source_dir, "errors"), "errors", max_files_per_trigger), handle, f"{root}/checkpoint")
     return read_table(spark, output).select("machineID", "date", *ERROR_CODES)
 
@@ -211,6 +221,8 @@ def streaming_sensor_anomalies(
         _swap_partitions(spark, anomalies, output, f"{root}/staging_output", "bucket")
         batch.unpersist()
 
+    _finish_swap(spark, means_path, f"{root}/staging_means", "bucket")
+    _finish_swap(spark, output, f"{root}/staging_output", "bucket")
     _run(_stream(spark, log_path(source_dir, "telemetry"), "telemetry", max_files_per_trigger), handle, f"{root}/checkpoint")
     cols = [c for s in DAILY_MEAN_COLUMNS for c in (zscore(s), anomaly_flag(s))]
     return read_table(spark, output).select("machineID", "date", *cols)
