@@ -189,12 +189,30 @@ def _compare(length: int):
     return run
 
 
+def _known_copies(anchor, whole, doc, start, windows) -> pa.RecordBatch:
+    """Segments, with those marked that a batch already shows to be copies.
+
+    Copies need no comparing any more, so they leave their anchor for one of
+    their own: a passage that very many documents share sends one row per
+    batch to the task of its anchor.
+    """
+    by = np.lexsort((start, doc, whole, anchor))
+    anchor, whole, doc, start, windows = (c[by] for c in (anchor, whole, doc, start, windows))
+    new = np.append(True, (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1]))
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    copy = (doc != doc[first]) | (start != start[first])
+    own = (doc * 1_000_003 + start).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    cols = [np.where(copy, own, anchor).view(np.int64), whole.view(np.int64), doc, start.astype(np.int32), windows.astype(np.int32), copy]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in cols], ["anchor", "segment", "doc_id", "start", "windows", "copy"])
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """``(doc_id, start, end)`` byte spans of ``docs(doc_id, data)`` that are
     covered by windows of ``length`` bytes which also start earlier."""
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
+            parts = []
             for doc, data in zip(b.column(0), b.column(1)):
                 raw = data.as_buffer()
                 if not doc.is_valid or raw.size < length:
@@ -205,14 +223,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
                 whole = np.fromiter(
                     (xxhash.xxh3_64_intdigest(view[s:e]) for s, e in zip(start.tolist(), ends)), np.uint64, len(start)
                 )
-                cols = [anchor.view(np.int64), whole.view(np.int64), np.full(len(start), doc.as_py()), start.astype(np.int32), windows.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in cols], ["anchor", "segment", "doc_id", "start", "windows"])
+                parts.append((anchor, whole, np.full(len(start), doc.as_py()), start, windows))
+            if parts:
+                yield _known_copies(*map(np.concatenate, zip(*parts)))
 
-    found = docs.mapInArrow(cut_up, "anchor long, segment long, doc_id long, start int, windows int")
+    found = docs.mapInArrow(cut_up, "anchor long, segment long, doc_id long, start int, windows int, copy boolean")
     alike = Window.partitionBy("anchor", "segment").orderBy("doc_id", "start")
     anchor = Window.partitionBy("anchor")
     marked = cut(
-        found.withColumn("copy", F.rank().over(alike) > 1)
+        found.withColumn("copy", F.col("copy") | (F.rank().over(alike) > 1))
         .withColumn("varied", F.min("segment").over(anchor) != F.max("segment").over(anchor))
         .filter("copy or varied")
         .select("anchor", "doc_id", "start", "windows", "copy")
