@@ -1,69 +1,94 @@
 """Language-model scores of documents from n-gram counts (stupid backoff).
 
-Words are hashed to a vocabulary of fixed size, so the table of word counts
-has a proven bound and can be broadcast.  Word pairs are exploded per
-document and counted by joining them to their count table.  A pair can only
-be frequent when both its words are: pairs of frequent words, too bounded in
-number, are counted first and broadcast, so that no frequent pair is ever
-gathered in one task; all others are partitioned by their hash.
+Word pairs are counted in one table, with a closing pair for the last word of
+each text, so that the counts of words and of all words follow from it by
+grouping.  The pair counts are turned into scores, partitioned by the pair's
+hash and joined to the exploded pairs of the documents.  Pairs that make up a
+fixed share of the corpus are few, whatever its size: their scores are
+broadcast, so no frequent pair is ever gathered in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetrisk.llm.common import cut
+from fleetrisk.llm.common import written
 from fleetrisk.session import ship_package
 
-WORD_BITS = 18
 BACKOFF = 0.4
 MIN_COUNT = 2
-FREQUENT_WORDS = 500
+#: A pair is frequent from this share of all words on; at most as many pairs can be.
+FREQUENT_ONE_IN = 200_000
+BATCH_WORDS = 1 << 18
+#: Follows the last word of a text.
+END = 0
 
 
-def word_ids(text: str | None, bits: int = WORD_BITS) -> np.ndarray:
-    """Hashed ids of a text's lower-cased words."""
+def word_ids(text: str | None) -> np.ndarray:
+    """64-bit hashes of a text's lower-cased words, and ``END`` after the last."""
     words = (text or "").lower().encode().split()
-    return np.fromiter(map(crc32, words), np.int64, len(words)) >> (32 - bits)
+    ids = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(0)), np.uint64, len(words))
+    return np.append(ids.view(np.int64), END) if words else ids.view(np.int64)
 
 
-def _word_counts(docs: DataFrame, bits: int) -> DataFrame:
+def pair_ids(ids: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each two neighbours; the arithmetic wraps around."""
+    return ids[:-1] * np.int64(0x1E3779B97F4A7C15) + ids[1:]
+
+
+def _groups(column: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+    """Neighbouring texts' word ids, about ``BATCH_WORDS`` at a time, and their range of rows."""
+    start, held, size = 0, [], 0
+    for i, text in enumerate(column, 1):
+        held.append(word_ids(text.as_py()))
+        size += len(held[-1])
+        if size >= BATCH_WORDS or i == len(column):
+            yield start, i, held
+            start, held, size = i, [], 0
+
+
+def _counts(docs: DataFrame) -> DataFrame:
+    """``(pair, first, next, seen)`` over all documents."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << bits, np.int64)
         for b in batches:
-            for text in b.column(1):
-                ids, n = np.unique(word_ids(text.as_py(), bits), return_counts=True)
-                total[ids] += n
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["word", "n"])
+            for _, _, held in _groups(b.column(1)):
+                first, following = (np.concatenate(c) for c in ([x[:-1] for x in held], [x[1:] for x in held]))
+                pair, at, seen = np.unique(np.concatenate([pair_ids(x) for x in held]), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (pair, first[at], following[at], seen)], ["pair", "first", "next", "seen"])
+
+    found = docs.mapInArrow(run, "pair long, first long, next long, seen long")
+    return found.groupBy("pair", "first", "next").agg(F.sum("seen").alias("seen"))
 
-    return docs.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def _pairs(docs: DataFrame) -> DataFrame:
+    """``(doc_id, pair, times)``: each document's distinct pairs of words, and
+    one row without pair."""
 
-def _pairs(docs: DataFrame, bits: int) -> DataFrame:
-    """``(doc_id, pair, times)``: the distinct word pairs of each document."""
+    def one(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pair, times = np.unique(pair_ids(ids[:-1]), return_counts=True)
+        return np.append(pair, 0), np.append(times, 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for doc, text in zip(b.column(0), b.column(1)):
-                ids = word_ids(text.as_py(), bits)
-                pair, times = np.unique(ids[:-1] << bits | ids[1:], return_counts=True)
-                if len(pair):
-                    same = pa.array([doc.as_py()] * len(pair), pa.int64())
-                    yield pa.RecordBatch.from_arrays([same, pa.array(pair), pa.array(times.astype(np.int32))], ["doc_id", "pair", "times"])
+            for start, end, held in _groups(b.column(1)):
+                found = [one(ids) for ids in held]
+                owner = np.repeat(np.arange(start, end), [len(pair) for pair, _ in found])
+                pair, times = (np.concatenate(c) for c in zip(*found))
+                cols = [b.column(0).take(pa.array(owner)), pa.array(pair, mask=times == 0), pa.array(times)]
+                yield pa.RecordBatch.from_arrays(cols, ["doc_id", "pair", "times"])
 
-    return docs.mapInArrow(run, "doc_id long, pair long, times int")
+    return docs.mapInArrow(run, "doc_id long, pair long, times long")
 
 
-def score(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bits: int = WORD_BITS, min_count: int = MIN_COUNT
-) -> DataFrame:
+def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_count: int = MIN_COUNT) -> DataFrame:
     """``(doc_id, n_pairs, log_score, mean_log_score)`` under a model of all documents.
 
     A word after another scores its pair count over the first word's count;
@@ -75,31 +100,21 @@ def score(
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    words = cut(_word_counts(rows, bits))
-    total = words.agg(F.sum("n")).first()[0] or 1
-    frequent = [r.word for r in words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
-    pairs = _pairs(rows, bits).withColumn("first", F.shiftright("pair", bits)).withColumn("next", F.col("pair").bitwiseAND((1 << bits) - 1))
-    common = F.col("first").isin(frequent) & F.col("next").isin(frequent)
-    # at most FREQUENT_WORDS squared rows, and 2 ** bits rows below
-    counted = F.broadcast(cut(pairs.filter(common).groupBy("pair").agg(F.sum("times").alias("seen"))))
-    met = pairs.filter(common).join(counted, "pair").select("doc_id", "pair", "times", "seen")
-    rare = pairs.filter(~common).select("doc_id", "pair", "times")
-    rare = rare.withColumn("seen", F.sum("times").over(Window.partitionBy("pair")))
-    first = F.broadcast(words.select(F.col("word").alias("first"), F.col("n").alias("n_first")))
-    after = F.broadcast(words.select(F.col("word").alias("next"), F.col("n").alias("n_next")))
-    known = (
-        met.unionByName(rare)
-        .withColumn("first", F.shiftright("pair", bits))
-        .withColumn("next", F.col("pair").bitwiseAND((1 << bits) - 1))
-        .join(first, "first")
-        .join(after, "next")
-    )
+    counts = written(_counts(rows))
+    words = counts.groupBy("first").agg(F.sum("seen").alias("n"))
+    total = counts.agg(F.sum("seen")).first()[0] or 1
     log = F.when(F.col("seen") >= min_count, F.log(F.col("seen") / F.col("n_first"))).otherwise(F.log(BACKOFF * F.col("n_next") / F.lit(total)))
-    sums = known.groupBy("doc_id").agg(F.sum("times").alias("n_pairs"), F.sum(F.col("times") * log).alias("log_score"))
-    every = rows.select(F.col("doc_id").alias("id")).distinct()
-    return every.join(sums, F.col("id").eqNullSafe(F.col("doc_id")), "left").select(
-        F.col("id").alias("doc_id"),
-        F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"),
-        F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
-        (F.col("log_score") / F.col("n_pairs")).alias("mean_log_score"),
+    met = counts.filter(F.col("next") != END).join(words.withColumnRenamed("n", "n_first"), "first")
+    model = written(
+        met.join(words.select(F.col("first").alias("next"), F.col("n").alias("n_next")), "next")
+        .select("pair", log.alias("log"), (F.col("seen") >= total / FREQUENT_ONE_IN).alias("frequent"))
+    )
+    # at most FREQUENT_ONE_IN rows, since the pairs' counts add up to the total
+    frequent = F.broadcast(model.filter("frequent").select("pair", "log"))
+    rare = _pairs(rows).filter("pair is not null").join(frequent, "pair", "left_anti").join(model.filter("not frequent"), "pair")
+    known = _pairs(rows).join(frequent, "pair", "left").filter("log is not null or pair is null")
+    part = F.coalesce(F.col("times") * F.col("log"), F.lit(0.0)).alias("part")
+    sums = known.select("doc_id", "times", part).unionByName(rare.select("doc_id", "times", part)).groupBy("doc_id").agg(
+        F.sum("times").alias("n_pairs"), F.sum("part").alias("log_score")
     )
+    return sums.withColumn("mean_log_score", F.when(F.col("n_pairs") > 0, F.col("log_score") / F.col("n_pairs")))
