@@ -1,46 +1,39 @@
 """Language-model scores of documents from n-gram counts (stupid backoff).
 
-Word pairs are counted in one table, with a closing pair for the last word of
-each text, so that the counts of words and of all words follow from it by
-grouping.  The pair counts are turned into scores, partitioned by the pair's
-hash and joined to the exploded pairs of the documents.  Pairs that make up a
-fixed share of the corpus are few, whatever its size: their scores are
-broadcast, so no frequent pair is ever gathered in one task.
+The distinct word pairs of every document are exploded and partitioned by
+their hash, where each pair meets its count.  A pair can only be frequent when
+both its words are: pairs of frequent words are bounded in number and their
+counts are broadcast, so no frequent pair is ever gathered in one task.  Each
+pair then needs the count of one word, found in the broadcast counts of common
+words or, for all others, by a join on the word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetrisk.llm.common import written
 from fleetrisk.session import ship_package
 
+WORD_BITS = 31
 BACKOFF = 0.4
 MIN_COUNT = 2
-#: A pair is frequent from this share of all words on; at most as many pairs can be.
-FREQUENT_ONE_IN = 200_000
+#: Words that make up one in so many of all words; there can be no more than that many of them.
+FREQUENT_ONE_IN = 500
+COMMON_ONE_IN = 1 << 19
 BATCH_WORDS = 1 << 18
-#: Follows the last word of a text.
-END = 0
 
 
 def word_ids(text: str | None) -> np.ndarray:
-    """64-bit hashes of a text's lower-cased words, and ``END`` after the last."""
+    """31-bit hashes of a text's lower-cased words."""
     words = (text or "").lower().encode().split()
-    ids = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(0)), np.uint64, len(words))
-    return np.append(ids.view(np.int64), END) if words else ids.view(np.int64)
-
-
-def pair_ids(ids: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for each two neighbours; the arithmetic wraps around."""
-    return ids[:-1] * np.int64(0x1E3779B97F4A7C15) + ids[1:]
+    return np.fromiter(map(crc32, words), np.int64, len(words)) >> (32 - WORD_BITS)
 
 
 def _groups(column: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray]]]:
@@ -54,18 +47,14 @@ def _groups(column: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray]]]:
             start, held, size = i, [], 0
 
 
-def _counts(docs: DataFrame) -> DataFrame:
-    """``(pair, first, next, seen)`` over all documents."""
-
+def _word_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for _, _, held in _groups(b.column(1)):
-                first, following = (np.concatenate(c) for c in ([x[:-1] for x in held], [x[1:] for x in held]))
-                pair, at, seen = np.unique(np.concatenate([pair_ids(x) for x in held]), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (pair, first[at], following[at], seen)], ["pair", "first", "next", "seen"])
+                word, n = np.unique(np.concatenate(held), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
 
-    found = docs.mapInArrow(run, "pair long, first long, next long, seen long")
-    return found.groupBy("pair", "first", "next").agg(F.sum("seen").alias("seen"))
+    return docs.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _pairs(docs: DataFrame) -> DataFrame:
@@ -73,7 +62,7 @@ def _pairs(docs: DataFrame) -> DataFrame:
     one row without pair."""
 
     def one(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pair, times = np.unique(pair_ids(ids[:-1]), return_counts=True)
+        pair, times = np.unique(ids[:-1] << WORD_BITS | ids[1:], return_counts=True)
         return np.append(pair, 0), np.append(times, 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,10 +71,10 @@ def _pairs(docs: DataFrame) -> DataFrame:
                 found = [one(ids) for ids in held]
                 owner = np.repeat(np.arange(start, end), [len(pair) for pair, _ in found])
                 pair, times = (np.concatenate(c) for c in zip(*found))
-                cols = [b.column(0).take(pa.array(owner)), pa.array(pair, mask=times == 0), pa.array(times)]
+                cols = [b.column(0).take(pa.array(owner)), pa.array(pair, mask=times == 0), pa.array(times.astype(np.int32))]
                 yield pa.RecordBatch.from_arrays(cols, ["doc_id", "pair", "times"])
 
-    return docs.mapInArrow(run, "doc_id long, pair long, times long")
+    return docs.mapInArrow(run, "doc_id long, pair long, times int")
 
 
 def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_count: int = MIN_COUNT) -> DataFrame:
@@ -100,21 +89,27 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_c
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    counts = written(_counts(rows))
-    words = counts.groupBy("first").agg(F.sum("seen").alias("n"))
-    total = counts.agg(F.sum("seen")).first()[0] or 1
-    log = F.when(F.col("seen") >= min_count, F.log(F.col("seen") / F.col("n_first"))).otherwise(F.log(BACKOFF * F.col("n_next") / F.lit(total)))
-    met = counts.filter(F.col("next") != END).join(words.withColumnRenamed("n", "n_first"), "first")
-    model = written(
-        met.join(words.select(F.col("first").alias("next"), F.col("n").alias("n_next")), "next")
-        .select("pair", log.alias("log"), (F.col("seen") >= total / FREQUENT_ONE_IN).alias("frequent"))
-    )
-    # at most FREQUENT_ONE_IN rows, since the pairs' counts add up to the total
-    frequent = F.broadcast(model.filter("frequent").select("pair", "log"))
-    rare = _pairs(rows).filter("pair is not null").join(frequent, "pair", "left_anti").join(model.filter("not frequent"), "pair")
-    known = _pairs(rows).join(frequent, "pair", "left").filter("log is not null or pair is null")
-    part = F.coalesce(F.col("times") * F.col("log"), F.lit(0.0)).alias("part")
-    sums = known.select("doc_id", "times", part).unionByName(rare.select("doc_id", "times", part)).groupBy("doc_id").agg(
-        F.sum("times").alias("n_pairs"), F.sum("part").alias("log_score")
-    )
+    words = written(_word_counts(rows))
+    total = words.agg(F.sum("n")).first()[0] or 1
+    frequent = [r.word for r in words.filter(F.col("n") >= total / FREQUENT_ONE_IN).collect()]
+    first, following = F.shiftright("pair", WORD_BITS), F.col("pair").bitwiseAND((1 << WORD_BITS) - 1)
+    both = first.isin(frequent) & following.isin(frequent)
+
+    pairs = _pairs(rows)
+    counts = F.broadcast(written(pairs.filter(both).groupBy("pair").agg(F.sum("times").alias("seen"))))
+    rare = pairs.filter(~both).withColumn("seen", F.sum("times").over(Window.partitionBy("pair")))
+    kept = F.col("seen") >= min_count
+
+    def parts(counted: DataFrame) -> list[DataFrame]:
+        """Scores of pairs whose deciding word is common, and of the others."""
+        asked = counted.select("doc_id", "times", "seen", F.when(kept, first).otherwise(following).alias("word"))
+        common = F.broadcast(words.filter(F.col("n") >= total / COMMON_ONE_IN))
+        others = words.filter(F.col("n") < total / COMMON_ONE_IN)
+        return [asked.join(common, "word"), asked.join(common, "word", "left_anti").join(others, "word")]
+
+    log = F.when(kept, F.log(F.col("seen") / F.col("n"))).otherwise(F.log(BACKOFF * F.col("n") / F.lit(total)))
+    scored = pairs.filter("pair is null").select("doc_id", "times", F.lit(0.0).alias("part"))
+    for found in [parts(pairs.join(counts, "pair"))[0], *parts(rare)]:  # frequent words are common
+        scored = scored.unionByName(found.select("doc_id", "times", (F.col("times") * log).alias("part")))
+    sums = scored.groupBy("doc_id").agg(F.sum("times").alias("n_pairs"), F.sum("part").alias("log_score"))
     return sums.withColumn("mean_log_score", F.when(F.col("n_pairs") > 0, F.col("log_score") / F.col("n_pairs")))
