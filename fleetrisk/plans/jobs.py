@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from fleetrisk.columns import COMPONENTS, SPLIT_DATE
 from fleetrisk.operators import distributions as dist
+from fleetrisk.operators import drilldown as dd
 from fleetrisk.operators import events as ev
 from fleetrisk.operators import prioritize as pr
 from fleetrisk.operators import survival as sv
@@ -167,6 +168,19 @@ def cox_training_scoring(
     )
 
 
+def _risk(spark: SparkSession, source_dir: str, out_dir: str | None = None, split_date: str = SPLIT_DATE) -> DataFrame:
+    """The written risk table, built first when it does not match the input."""
+    root, key = _root(spark, source_dir, out_dir), _key(spark, source_dir, "scoring", split_date)
+    if stage_mark(spark, root, "scoring") != key:
+        _scoring(spark, source_dir, out_dir, split_date)
+    if stage_mark(spark, root, "risk") != key:
+        _start(spark, root, "risk")
+        scored = read_table(spark, f"{root}/score_components")
+        write_table(pr.risk_table(pr.with_install_date(scored)).orderBy("machineID", "date"), f"{root}/risk_table")
+        mark_stage(spark, root, "risk", key)
+    return read_table(spark, f"{root}/risk_table")
+
+
 def fleet_risk_ranking(
     spark: SparkSession,
     source_dir: str,
@@ -182,17 +196,10 @@ def fleet_risk_ranking(
     not rerun, so a job stopped at any point continues from its last completed
     stage, and changed input or another split date gives a new ranking.
     """
-    root, key = _root(spark, source_dir, out_dir), _key(spark, source_dir, "scoring", split_date)
+    root = _root(spark, source_dir, out_dir)
     if not resume:
         _start(spark, root, "eda")
-    if stage_mark(spark, root, "scoring") != key:
-        _scoring(spark, source_dir, out_dir, split_date)
-    if stage_mark(spark, root, "risk") != key:
-        _start(spark, root, "risk")
-        scored = read_table(spark, f"{root}/score_components")
-        write_table(pr.risk_table(pr.with_install_date(scored)).orderBy("machineID", "date"), f"{root}/risk_table")
-        mark_stage(spark, root, "risk", key)
-    risk = read_table(spark, f"{root}/risk_table")
+    risk = _risk(spark, source_dir, out_dir, split_date)
     # without held-out rows every date, the split date too, has an empty list
     when = date if date is not None else q._value(risk.agg(F.max("date"))) or split_date
     ranked_path = f"{root}/ranked/{when}_{top_n}"
@@ -217,38 +224,30 @@ def survival_eda_fits(spark: SparkSession, source_dir: str, out_dir: str | None
     return fits.select("model", "n", "n_events", "lambda_", "rho_", "log_likelihood")
 
 
-def machine_drilldown(spark: SparkSession, source_dir: str, machine_id=None, as_of=None) -> DataFrame:
+def machine_drilldown(
+    spark: SparkSession, source_dir: str, machine_id=None, as_of=None, out_dir: str | None = None
+) -> DataFrame:
     """Per-component status of one machine as of a date, from its latest risk
     row on or before it.  The error counts, signal series and event markers
-    of the same view are :func:`drilldown_panels`."""
-    flow = FleetFlow(spark, source_dir)
-    risk = flow.risk
-    if machine_id is None:
-        machine_id = q._default_machine(risk)
-    when = as_of if as_of is not None else q._value(risk.agg(F.max("date")))
+    of the same view are written to ``drilldown/<machine>_<date>``.
+
+    Defaults: the lowest machine id of the risk table and its last date."""
+    risk = _risk(spark, source_dir, out_dir)
+    machine_id = machine_id if machine_id is not None else q._default_machine(risk)
+    when = as_of if as_of is not None else q._value(risk.agg(F.max("date"))) or SPLIT_DATE
     mine = risk.filter(F.col("machineID") == F.lit(machine_id))
+    write_table(dd.drilldown_panels(mine, when), f"{_root(spark, source_dir, out_dir)}/drilldown/{machine_id}_{when}")
     return pr.component_cards(pr.latest_rows(mine, when)).select(
         "machineID", "comp", F.col("row_date").alias("as_of_row_date"), "failure_proba",
         "component_instance", "install_date", "days_running",
     )
 
 
-def drilldown_panels(spark: SparkSession, source_dir: str, machine_id: int, as_of) -> dict[str, DataFrame]:
-    """The other panels of the drill-down for one machine and date: trailing
-    error counts on that date, probability/sensor series and event markers."""
-    flow = FleetFlow(spark, source_dir)
-    when = F.to_date(F.lit(str(as_of)))
-    counts = q.fe.trailing_error_counts(flow.timeline).filter(
-        (F.col("machineID") == F.lit(machine_id)) & (F.col("date") == when)
-    )
-    series = pr.component_signal_series(pr.machine_history(flow.risk, machine_id, as_of).join(
-        flow.risk.select("machineID", "date", *[c for c in flow.risk.columns if c.startswith("mean_daily_")]),
-        ["machineID", "date"],
-    ))
-    markers = q.fe.event_markers(flow.timeline).filter(
-        (F.col("machineID") == F.lit(machine_id)) & (F.col("date") <= when)
-    )
-    return {"trailing_error_counts": counts, "component_signal_series": series, "event_markers": markers}
+def drilldown_panels(spark: SparkSession, source_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Error counts, signal series and event markers of every machine up to a
+    date, by default the last one of the risk table."""
+    risk = _risk(spark, source_dir, out_dir)
+    return dd.drilldown_panels(risk, as_of if as_of is not None else q._value(risk.agg(F.max("date"))) or SPLIT_DATE)
 
 
 __all__ = [

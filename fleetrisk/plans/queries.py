@@ -30,6 +30,7 @@ from fleetrisk.operators import evaluation
 from fleetrisk.operators import features as fe
 from fleetrisk.operators import lifecycle as lc
 from fleetrisk.operators import prioritize as pr
+from fleetrisk.operators import signatures
 from fleetrisk.operators import survival as sv
 from fleetrisk.plans.flow import FleetFlow
 from fleetrisk.sources import LOG_NAMES, ingest_counts, read_logs
@@ -206,6 +207,12 @@ def pre_failure_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     return fe.pre_failure_windows(flow.failure_days, flow.anomalies)
 
 
+def failure_signatures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which anomalies and error codes announce each component's failures, and how early."""
+    flow = _flow(spark, source_dir)
+    return signatures.failure_signatures(fe.pre_failure_windows(flow.failure_days, flow.anomalies), flow.anomalies)
+
+
 # --- lifecycle -------------------------------------------------------------------------
 
 
@@ -351,11 +358,6 @@ def score_components(spark: SparkSession, source_dir: str) -> DataFrame:
                      *[c for c in sc.columns if c not in {"component_instance_id", "date", "machineID", "comp", *HAZARD, *PROBA}])
 
 
-def cox_training_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    sc = _flow(spark, source_dir).scored
-    return sc.select("component_instance_id", "date", "machineID", *HAZARD, *PROBA)
-
-
 def held_out_concordance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Concordance of each component model's partial hazard on the held-out rows.
 
