@@ -24,4 +24,5 @@ def test_shares_and_lifts(spark):
     assert (volt.n_set, volt.share, volt.usual_share, volt.lift) == (2, 0.5, 0.25, 2.0)
     assert volt.mean_zscore == pytest.approx(1.7 / 3)
     assert (got["error1"].share, got["error1"].lift, got["error1"].mean_zscore) == (0.25, 0.5, None)
-    assert (got["rotation"].mean_zscore, got["rotation"].lift, got["error2"].lift) == (None, None, None)
+    assert (got["rotation"].mean_zscore, got["pressure"].mean_zscore) == (0.0, None)
+    assert (got["pressure"].lift, got["error2"].lift) == (None, None)
