@@ -137,6 +137,25 @@ def test_licences_come_from_notices_or_the_nearest_folder(spark):
     assert got["other/q.py"] == got["top.py"] == got[None] == (None, None)
 
 
+def test_whole_headers_and_licence_files_tell_the_licence(spark):
+    texts = {}
+    for licence, text in licences.known_texts():
+        texts.setdefault(licence, text)
+    full = [k for k in texts if len(texts[k]) > 400]
+    files = [(f"{k}/LICENSE", f"Copyright (c) 2020 Some One\n\n{texts[k]}") for k in full]
+    gnu = (
+        " * Copyright (C) 2019 Some One\n *\n * This program is free software; you can redistribute it and/or modify\n"
+        " * it under the terms of the GNU %s Public License as published by\n * the Free Software Foundation; either version %s of the License, or\n"
+        " * (at your option) any later version.\n"
+    )
+    headers = {"GPL-2.0": ("General", 2), "GPL-3.0": ("General", 3), "AGPL-3.0": ("Affero General", 3), "LGPL-2.1": ("Lesser General", 2.1)}
+    files += [(f"src/{k}.c", "/* tool.c\n" + gnu % v + " */\nint main() { return license(); }\n") for k, v in headers.items()]
+    files += [(f"src/{k}.py", "#!/usr/bin/env python\n" + "".join(f"# {x}\n" for x in texts[k].splitlines()) + "\nimport os\n") for k in ("BSD-2-Clause", "ISC")]
+    files.append(("src/MIT.txt", "word " * 60 + "ends. Released under the MIT License. " + "More " * 60))
+    got = {r.path: r.licence for r in licences.scan(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert len(full) >= 18 and got == {p: p.split("/")[0] if p.endswith("LICENSE") else p[4:].rsplit(".", 1)[0] for p, _ in files}
+
+
 def test_main_text_leaves_out_the_page_around_the_article(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><header>Site</header><nav><ul><li>Menu</ul></nav>"
