@@ -3,8 +3,8 @@
 A wrapper is a union-free regular expression over elements and texts.  The
 pages of a host are aligned with it one after the other: elements that only
 some pages have become optional, equal neighbours become one repeated group,
-and texts that differ become slots.  The slots of the finished wrapper that
-lie in the article tell which texts of each page to keep.
+and texts that differ become slots.  The finished wrapper ranks the places of
+texts; each page keeps its texts of the highest rank that it has itself.
 """
 
 from __future__ import annotations
@@ -94,12 +94,15 @@ def texts(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
 
 
 # A wrapper is a list of items [label, repeated, optional, content]; the
-# content of an element is a list of items, that of a text ("#") its hash, or
-# None for a slot.
+# content of an element is a list of items, that of a text ("#") its hash and
+# how often it was met, or None for a slot.
 
 
 def _generalise(a: list, b: list) -> list:
-    content = (a[3] if a[3] == b[3] else None) if a[0] == "#" else align(a[3], b[3])
+    if a[0] != "#":
+        content = align(a[3], b[3])
+    else:
+        content = [a[3][0], a[3][1] + b[3][1]] if a[3] and b[3] and a[3][0] == b[3][0] else None
     return [a[0], a[1] or b[1], a[2] or b[2], content]
 
 
@@ -136,7 +139,7 @@ def page_wrapper(page: str) -> list:
             if not level or level[-1][0] != label:
                 level.append([label, False, False, []])
             level = level[-1][3]
-        level.append(["#", False, False, crc32(text.encode())])
+        level.append(["#", False, False, [crc32(text.encode()), 1]])
 
     def fold(items: list) -> list:
         return _folded([[t[0], t[1], t[2], t[3] if t[0] == "#" else fold(t[3])] for t in items])
@@ -144,37 +147,46 @@ def page_wrapper(page: str) -> list:
     return fold(root)
 
 
-def article_slots(wrapper: list) -> list[str]:
-    """Paths of the texts that belong to the article.
+def text_ranks(wrapper: list) -> dict[str, int]:
+    """Rank of every path of texts that may belong to an article.
 
-    The article is the ``article`` element, else ``main``, else an element
-    named like one; without any it is every text outside the page's furniture
-    that is not the same on all pages of a host with several.
+    Highest are texts in an ``article`` element, then in ``main``, then in an
+    element named like one.  Of the other texts outside the page's furniture,
+    those that differ between pages (slots, and optional texts met only once)
+    come before those that pages share.
     """
-    found: list[tuple[int, str]] = []
+    found: dict[str, int] = {}
 
-    def visit(items: list, path: tuple[str, ...], rank: int) -> None:
-        for label, _, _, content in items:
+    def visit(items: list, path: tuple[str, ...], rank: int, some: bool) -> None:
+        for label, _, optional, content in items:
             if label == "#":
-                found.append((rank if rank else int(content is None), "/".join(path)))
+                own = content is None or (some or optional) and content[1] == 1
+                key = "/".join(path)
+                found[key] = max(found.get(key, 0), rank or int(own))
                 continue
             tag, *names = label.split()
             if tag in _ASIDE_TAGS or _ASIDE_NAMES & set(names) or tag == "header" and rank < 3:
                 continue
             own = 4 if tag == "article" else 3 if tag == "main" or "main" in names else 2 if _ARTICLE_NAMES & set(names) else 0
-            visit(content, (*path, label), max(rank, own))
+            visit(content, (*path, label), max(rank, own), some or optional)
 
-    visit(wrapper, (), 0)
+    visit(wrapper, (), 0, False)
+    return found
+
+
+def article(page: str, ranks: dict[str, int]) -> str:
+    """The page's texts of the highest rank that this page has."""
+    found = [(ranks["/".join(path)], text) for path, text in texts(page) if "/".join(path) in ranks]
     top = max((rank for rank, _ in found), default=0)
-    return sorted({path for rank, path in found if rank == top})
+    return " ".join(text for rank, text in found if rank == top)
 
 
 def host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
 
 
-def host_slots(pages: DataFrame) -> DataFrame:
-    """``(host, slots)`` from ``pages(host, html)``.
+def host_ranks(pages: DataFrame) -> DataFrame:
+    """``(host, ranks)`` from ``pages(host, html)``.
 
     Each task first aligns its own pages of a host, so a host of any size
     sends one wrapper per task (or a few, when a task sees very many hosts).
@@ -197,16 +209,16 @@ def host_slots(pages: DataFrame) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            slots = []
+            ranks = []
             for parts in b.column(1).to_pylist():
                 wrapper, *more = map(json.loads, sorted(parts))
                 for other in more:
                     wrapper = align(wrapper, other)
-                slots.append(article_slots(wrapper))
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(slots, pa.list_(pa.string()))], ["host", "slots"])
+                ranks.append(json.dumps(text_ranks(wrapper)))
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(ranks, pa.string())], ["host", "ranks"])
 
     wrappers = pages.mapInArrow(infer, "host string, wrapper string").groupBy("host").agg(F.collect_list("wrapper").alias("parts"))
-    return wrappers.mapInArrow(join, "host string, slots array<string>")
+    return wrappers.mapInArrow(join, "host string, ranks string")
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -222,16 +234,14 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host(F.col(url_col)).alias("host"),
         F.coalesce(F.col(html_col), F.lit("")).alias("html"),
     )
-    slots = host_slots(rows.filter("html <> ''").select("host", "html"))
+    ranks = host_ranks(rows.filter("html <> ''").select("host", "html"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            out = []
-            for page, own in zip(b.column(2), b.column(3).to_pylist()):
-                kept = set(own or ())
-                out.append(" ".join(text for path, text in texts(page.as_py()) if "/".join(path) in kept))
+            known = {own: json.loads(own or "{}") for own in b.column(3).unique().to_pylist()}
+            out = [article(page.as_py(), known[own.as_py()]) for page, own in zip(b.column(2), b.column(3))]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(out, pa.string())], ["page_id", "url", "text"])
 
     kind = rows.schema["page_id"].dataType.simpleString()
-    joined = rows.join(slots, "host", "left").select("page_id", "url", "html", "slots")
+    joined = rows.join(ranks, "host", "left").select("page_id", "url", "html", "ranks")
     return joined.mapInArrow(extract, f"page_id {kind}, url string, text string")

@@ -170,6 +170,20 @@ def test_main_text_leaves_out_the_page_around_the_article(spark):
     assert got[3] == "News 3 Body 3" and got[5] == got[6] == "" and got[7].startswith("Head & line")
 
 
+def test_pages_of_one_host_may_hold_their_text_in_different_elements(spark):
+    pages = [
+        "<body><article><p>First story</p></article><p>Around</p></body>", "<body><main><p>Second story</p></main><p>Around</p></body>",
+        "<body><div class=content><p>Third story</p></div><p>Around</p></body>",
+    ]
+    plain = ["<body><p>Same</p><h2>One</h2></body>", "<body><p>Same</p><h2>Two</h2><table><tr><td>Only here</table></body>"]
+    rows = [(i, url, p) for url in ("http://a.org/", None) for i, p in enumerate(pages, 10 * (url is None))]
+    rows += [(i, "http://b.org/", p) for i, p in enumerate(plain, 20)]
+    got = {r.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    stories = ["First story", "Second story", "Third story"]
+    assert [got[i] for i in (0, 1, 2)] == [got[i] for i in (10, 11, 12)] == stories
+    assert got[20] == "One" and got[21] == "Two Only here"
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, ["x"]).filter("false")
     for found in (simhash.near_duplicates(none), substrings.remove_repeats(none), bpe.encode(none, MULTI), packing.pack(none, RANKS), ngrams.score(none)):
