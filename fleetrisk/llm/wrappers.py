@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from zlib import crc32
 
 import pyarrow as pa
@@ -39,7 +40,7 @@ _CLOSED_BY = {
     "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
     "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]),
 }
-#: Elements, and words in class, id and role, that mark what is not the article.
+#: Elements, and names in class, id and role, that mark what is not the article.
 _ASIDE_TAGS = frozenset("head nav footer aside form button select dialog menu object canvas".split())
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent"
@@ -47,12 +48,31 @@ _ASIDE_NAMES = frozenset(
     " popup promo promoted promotion related replies reply respond search share sharing sidebar social sponsor sponsored"
     " subscribe subscription toolbar widget widgets".split()
 )
+#: Words that may stand beside those in one name: "main-nav" is a menu, "has-sidebar" is not a sidebar.
+_PLACES = frozenset(
+    "site page main primary secondary left right top bottom header area container wrapper wrap box block list links items item section"
+    " inner outer body bar buttons button icons panel post posts entry article content text title group form the".split()
+)
 _ARTICLE_NAMES = frozenset("article content entry post story".split())
 
 
 def _label(tag: str, attributes: str) -> str:
-    names = sorted({w for m in _NAMES.finditer(attributes) for w in re.findall(r"[a-z]+", next(filter(None, m.groups()), "").lower())})
-    return " ".join([tag, *names])
+    """The tag and its names in class, id and role, without their digits."""
+    found = (name for m in _NAMES.finditer(attributes) for name in next(filter(None, m.groups()), "").lower().split())
+    return " ".join([tag, *sorted({"-".join(words) for name in found if (words := re.findall("[a-z]+", name))})])
+
+
+@lru_cache(1 << 16)
+def _aside(label: str) -> bool:
+    """Whether one of a label's names, as a whole, marks what is not the article."""
+    names = (set(name.split("-")) for name in label.split()[1:])
+    return any(words & _ASIDE_NAMES and words <= _ASIDE_NAMES | _PLACES for words in names)
+
+
+def _holds_article(items: list) -> bool:
+    """Whether there is an article among ``items`` that is not named as a comment or the like."""
+    inside = (t for t in items if t[0] != "#" and t[0].split()[0] not in _ASIDE_TAGS)
+    return any(t[0].split()[0] in ("article", "main") and not _aside(t[0]) or _holds_article(t[3]) for t in inside)
 
 
 def texts(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -77,7 +97,7 @@ def texts(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             yield from flush()
         elif not tag or tag in _VOID and tag != "hr":
             block.append(" " * (tag == "br"))
-        elif tag in _INLINE and not (_ASIDE_NAMES & set(_label(tag, m[4]).split()[1:])) and (not m[2] or not any(p.split()[0] == tag for p in path)):
+        elif tag in _INLINE and not _aside(_label(tag, m[4])) and (not m[2] or not any(p.split()[0] == tag for p in path)):
             continue
         else:
             yield from flush()
@@ -151,26 +171,35 @@ def text_ranks(wrapper: list) -> dict[str, int]:
     """Rank of every path of texts that may belong to an article.
 
     Highest are texts in an ``article`` element, then in ``main``, then in an
-    element named like one.  Of the other texts outside the page's furniture,
+    element named like one, then in an article whose own name or surroundings
+    are named like furniture.  Of the other texts outside the page's furniture,
     those that differ between pages (slots, and optional texts met only once)
     come before those that pages share.
     """
     found: dict[str, int] = {}
 
-    def visit(items: list, path: tuple[str, ...], rank: int, some: bool) -> None:
+    def visit(items: list, path: tuple[str, ...], rank: int, some: bool, doubtful: bool) -> None:
         for label, _, optional, content in items:
             if label == "#":
                 own = content is None or (some or optional) and content[1] == 1
                 key = "/".join(path)
                 found[key] = max(found.get(key, 0), rank or int(own))
                 continue
-            tag, *names = label.split()
-            if tag in _ASIDE_TAGS or _ASIDE_NAMES & set(names) or tag == "header" and rank < 3:
+            tag, *names = label.replace("-", " ").split()
+            if tag in _ASIDE_TAGS or tag == "header" and rank in (0, 3):
                 continue
-            own = 4 if tag == "article" else 3 if tag == "main" or "main" in names else 2 if _ARTICLE_NAMES & set(names) else 0
-            visit(content, (*path, label), max(rank, own), some or optional)
+            if _aside(label) and tag not in ("html", "body"):
+                if rank in (2, 5) or tag not in ("article", "main") and not _holds_article(content):
+                    continue
+                rank_here, doubtful_here = 0, True
+            else:
+                rank_here, doubtful_here = rank, doubtful
+            own = 5 if tag == "article" else 4 if tag == "main" or "main" in names else 3 if _ARTICLE_NAMES & set(names) else 0
+            if doubtful_here:
+                own = 2 if tag in ("article", "main") else 0
+            visit(content, (*path, label), max(rank_here, own), some or optional, doubtful_here)
 
-    visit(wrapper, (), 0, False)
+    visit(wrapper, (), 0, False, False)
     return found
 
 

@@ -184,6 +184,19 @@ def test_pages_of_one_host_may_hold_their_text_in_different_elements(spark):
     assert got[20] == "One" and got[21] == "Two Only here"
 
 
+def test_names_never_drop_the_element_that_holds_the_article(spark):
+    pages = [
+        '<body class="has-sidebar"><p>Story</p><div class="left-sidebar">Side</div></body>', '<body class="sidebar"><article>Story</article></body>',
+        '<div class="content no-sidebar"><p>Story</p><div class="ad-box">Buy</div></div>', '<article class="post comments-open">Story</article>',
+        '<div class="sidebar"><article>Story</article></div>', '<main class="widget">Story</main>',
+        '<main><p>Story</p><div class="related-posts"><article>Other</article><article>Another</article></div></main>',
+        '<main>Story</main><div class="related"><article>Other</article></div>', '<main>Story<article class="comment">First!</article></main>',
+    ]
+    rows = [(i, f"http://{i}.org/", p) for i, p in enumerate(pages)]
+    got = {r.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict.fromkeys(range(len(pages)), "Story")
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, ["x"]).filter("false")
     for found in (simhash.near_duplicates(none), substrings.remove_repeats(none), bpe.encode(none, MULTI), packing.pack(none, RANKS), ngrams.score(none)):
