@@ -6,7 +6,9 @@ text around anchors that occur more than once needs comparing.  Consecutive
 windows with one anchor form a segment.  A segment that occurs again as a
 whole repeats as a whole; the first copies of the different segments of one
 anchor meet in one task, which builds their suffix array and reads off, from
-the common prefixes of adjacent suffixes, which windows repeat.
+the common prefixes of adjacent suffixes, which windows repeat.  Where an
+anchor has very many different segments, their windows are dealt out by their
+hashes instead, so that no task holds them all.
 
 The suffix array is sorted in two stages: only suffixes smaller than their
 successor are sorted directly, all others get their place by scanning the
@@ -29,6 +31,8 @@ from fleetrisk.session import ship_package
 LENGTH = 100
 GRAM = 20
 BLOCK_BYTES = 1 << 21
+#: Up to so many different segments of one anchor are compared in one task.
+CROWDED = 10_000
 
 
 def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -206,6 +210,28 @@ def _known_copies(anchor, whole, doc, start, windows) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in cols], ["anchor", "segment", "doc_id", "start", "windows", "copy"])
 
 
+def _repeats_by_window(texts: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, start, end)`` of every window of ``texts(anchor, doc_id, start,
+    windows, data)`` that also starts earlier under the same anchor."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if not b.num_rows:
+                continue
+            anchor, doc, start = (b.column(i).to_numpy() for i in range(3))
+            hashes = [_gram_hashes(np.frombuffer(x.as_buffer(), np.uint8), length) for x in b.column(4)]
+            sizes = np.array([len(h) for h in hashes])
+            at = np.repeat(start, sizes) + np.concatenate([np.arange(n) for n in sizes])
+            yield _known_copies(np.concatenate(hashes), np.repeat(anchor.view(np.uint64), sizes), np.repeat(doc, sizes), at, np.ones(len(at), int))
+
+    found = texts.mapInArrow(run, "anchor long, segment long, doc_id long, start int, windows int, copy boolean")
+    alike = Window.partitionBy("anchor", "segment").orderBy("doc_id", "start")
+    start = F.col("start").cast("long")
+    return found.withColumn("copy", F.col("copy") | (F.rank().over(alike) > 1)).filter("copy").select(
+        "doc_id", start.alias("start"), (start + length).alias("end")
+    )
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """``(doc_id, start, end)`` byte spans of ``docs(doc_id, data)`` that are
     covered by windows of ``length`` bytes which also start earlier."""
@@ -233,20 +259,23 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     marked = cut(
         found.withColumn("copy", F.col("copy") | (F.rank().over(alike) > 1))
         .withColumn("varied", F.min("segment").over(anchor) != F.max("segment").over(anchor))
+        .withColumn("crowded", F.count(F.when(~F.col("copy"), 1)).over(anchor) > CROWDED)
         .filter("copy or varied")
-        .select("anchor", "doc_id", "start", "windows", "copy")
+        .select("anchor", "doc_id", "start", "windows", "copy", "crowded")
     )
     ends = (F.col("start") + F.col("windows") + (length - 1)).cast("long").alias("end")
     copies = marked.filter("copy").select("doc_id", F.col("start").cast("long").alias("start"), ends)
-    firsts = marked.filter("not copy").withColumnRenamed("doc_id", "id")
-    texts = (
-        docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("id")))
-        .select("anchor", "doc_id", "start", "windows", F.expr(f"substring(data, start + 1, windows + {length - 1})").alias("data"))
-    )
+
+    def texts(firsts: DataFrame) -> DataFrame:
+        return docs.join(firsts.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id"))).select(
+            "anchor", "doc_id", "start", "windows", F.expr(f"substring(data, start + 1, windows + {length - 1})").alias("data")
+        )
+
     compared = (
-        texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(length), "doc_id long, start long, end long")
+        texts(marked.filter("not copy and not crowded")).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(length), "doc_id long, start long, end long")
     )
-    return copies.unionByName(compared)
+    found, crowded = copies.unionByName(compared), marked.filter("not copy and crowded")
+    return found if crowded.isEmpty() else found.unionByName(_repeats_by_window(texts(crowded), length))
 
 
 def remove_repeats(

@@ -74,6 +74,35 @@ def test_repeated_strings_go_where_they_start_later(spark):
     assert all(bytes(r.kept).decode() is not None for r in valid)
 
 
+def test_no_task_compares_all_surroundings_of_a_common_line(spark, monkeypatch):
+    rng = random.Random(6)
+    some = lambda n: "".join(rng.choice("abcd ") for _ in range(n))
+    line, passage = some(60), some(70)
+    texts = [some(90) + line + (passage if i % 3 else some(70)) + some(90) for i in range(60)]
+    compare = substrings._compare
+
+    def watched(length):
+        def run(batches):
+            batches = list(batches)
+            anchors = [a for b in batches for a in b.column(0).to_pylist()]
+            assert all(anchors.count(a) <= 10 for a in set(anchors))
+            yield from compare(length)(iter(batches))
+
+        return run
+
+    monkeypatch.setattr(substrings, "_compare", watched)
+    monkeypatch.setattr(substrings, "CROWDED", 10, raising=False)
+    got = {r.doc_id: bytes(r.kept).decode() for r in substrings.remove_repeats(table(spark, texts)).collect()}
+    seen = set()
+    for i, text in enumerate(texts):
+        gone = set()
+        for at in range(len(text) - 99):
+            if text[at:at + 100] in seen:
+                gone.update(range(at, at + 100))
+            seen.add(text[at:at + 100])
+        assert got[i] == "".join(c for at, c in enumerate(text) if at not in gone), i
+
+
 def test_encoding_equals_the_whole_text_and_decodes_back(spark):
     texts = [None, "", "  a  \n\n b's 12,5  ", "x" * 500, " " * 300, "Straße und Maß. " * 60, "<|endoftext|>\n\n\t end "]
     encoded = bpe.encode(table(spark, texts), MULTI, chunk=50)
