@@ -1,7 +1,7 @@
 """From raw documents to training sequences.
 
 Each stage takes the documents that the one before it kept, and all but the
-last return rows with the columns of ``documents``.
+last return rows with the columns of ``documents`` and the row's number.
 """
 
 from __future__ import annotations
@@ -17,26 +17,31 @@ from fleetrisk.llm.queries import held_out, tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told, labelled with it.
+    """Documents whose text has a letter, labelled with their language.
 
-    Texts that are null or have no letter go; a missing label is filled in.
+    Only texts that are null or have no letter go.  A missing label is filled
+    in; it is ``und`` when there are no labels to learn from.  Ids may be
+    missing or shared by different texts, so every row gets a number of its
+    own, ``row``, that follows the order of the ids.
     """
     machines = language.fit(docs.filter(~held_out()).select("doc_id", "text", "lang"))
-    told = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    found = language.identify(told, machines, id_col="doc").filter(F.col("lang_pred") != language.UNDETERMINED)
-    return found.select("doc_id.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    rows = docs.filter(language.has_letter(F.col("text"))).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    found = language.identify(rows.select(F.struct(*rows.columns).alias("doc"), "text"), machines, id_col="doc")
+    return found.select("doc_id.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*rows.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates, once."""
-    first = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The first row of each group of near-duplicates; rows without id come last."""
+    first = simhash.near_duplicates(docs, id_col="row").filter("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return docs.join(first, "row").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without long passages that an earlier one has."""
-    clean = substrings.remove_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
-    rest = docs.drop("text", "n_chars").join(clean, "doc_id")
+    """All rows, without long passages that an earlier one has."""
+    clean = substrings.remove_repeats(docs, id_col="row", whole_characters=True)
+    clean = clean.select(F.col("doc_id").alias("row"), F.col("kept").cast("string").alias("text"))
+    rest = docs.drop("text", "n_chars").join(clean, "row")
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

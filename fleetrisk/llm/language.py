@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetrisk.session import ship_package
@@ -57,6 +57,11 @@ class Machines(NamedTuple):
         return self.classes[top], float(support[top] / (len(self.classes) - 1))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has what :func:`identify` counts as a letter; false for null."""
+    return F.coalesce(text.rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+
+
 def family(lang: str) -> str:
     return next((name for name, codes in FAMILIES.items() if lang in codes.split()), lang)
 
@@ -94,7 +99,7 @@ def fit_machines(x: np.ndarray, labels: np.ndarray) -> Machines:
     for a, b in pairs:
         own = np.isin(labels, [classes[a], classes[b]])
         fits.append(fit_machine(x[own], np.where(labels[own] == classes[a], 1, -1).astype(x.dtype)))
-    return Machines(classes, pairs, np.array(fits).reshape(len(pairs), -1))
+    return Machines(classes, pairs, np.array(fits).reshape(len(pairs), x.shape[1] + 1))
 
 
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> dict[str, Machines]:
