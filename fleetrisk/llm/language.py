@@ -1,14 +1,14 @@
 """Language identification in two steps: the family first, then the language.
 
 Texts are described by the hashed three-byte sequences of their letters.  A
-linear support vector machine per family picks the family; inside it, one
-machine per language separates the closely related ones.
+linear support vector machine per family tells it from all others; inside it,
+one machine per pair of languages separates the closely related ones.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,10 @@ from fleetrisk.session import ship_package
 UNDETERMINED = "und"
 DIMS_BITS = 13
 SAMPLE_PER_LANGUAGE = 500
-MAX_LANGUAGES = 200
+#: Texts learned from in all; with very many languages each has fewer than its share above.
+SAMPLE = 100_000
+#: Texts of other families that the machine of one family learns from.
+SAMPLE_OF_REST = 6000
 CHUNK = 1 << 20
 #: ISO 639-1 codes by language family; any other label is a family of its own.
 FAMILIES = {
@@ -37,8 +40,12 @@ _LETTER = re.compile(r"[^\W\d_]")
 _WORDS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
 
+REST = -1
+
+
 class Machines(NamedTuple):
-    """One-versus-one linear machines: ``weights[i]`` is positive for ``pairs[i][0]``."""
+    """Linear machines: ``weights[i]`` is positive for class ``pairs[i][0]`` and
+    negative for ``pairs[i][1]``, or for all others where that is ``REST``."""
 
     classes: list[str]
     pairs: list[tuple[int, int]]
@@ -52,9 +59,10 @@ class Machines(NamedTuple):
         for (a, b), margin in zip(self.pairs, self.weights[:, :-1] @ x + self.weights[:, -1]):
             p = 1 / (1 + np.exp(-np.clip(4 * margin, -30, 30)))
             support[a] += p
-            support[b] += 1 - p
+            if b != REST:
+                support[b] += 1 - p
         top = int(support.argmax())
-        return self.classes[top], float(support[top] / (len(self.classes) - 1))
+        return self.classes[top], float(support[top] / (1 if self.pairs[0][1] == REST else len(self.classes) - 1))
 
 
 def has_letter(text: Column) -> Column:
@@ -92,7 +100,8 @@ def fit_machine(x: np.ndarray, y: np.ndarray, steps: int = 100, ridge: float = 1
     return w
 
 
-def fit_machines(x: np.ndarray, labels: np.ndarray) -> Machines:
+def fit_pairs(x: np.ndarray, labels: np.ndarray) -> Machines:
+    """A machine for every two classes."""
     classes = sorted(set(labels.tolist()))
     pairs = [(a, b) for a in range(len(classes)) for b in range(a + 1, len(classes))]
     fits = []
@@ -102,20 +111,34 @@ def fit_machines(x: np.ndarray, labels: np.ndarray) -> Machines:
     return Machines(classes, pairs, np.array(fits).reshape(len(pairs), x.shape[1] + 1))
 
 
+def fit_each(rows: Callable[[np.ndarray], np.ndarray], labels: np.ndarray) -> Machines:
+    """A machine for every class against texts of all others; ``rows`` gives the features at some places."""
+    classes = sorted(set(labels.tolist()))
+    by_class, fits = np.argsort(labels, kind="stable"), []
+    for name in classes if len(classes) > 1 else []:
+        own, rest = np.flatnonzero(labels == name), by_class[labels[by_class] != name]
+        rest = rest[np.linspace(0, len(rest) - 1, min(len(rest), SAMPLE_OF_REST)).astype(int)]
+        y = np.repeat(np.array([1, -1], np.float32), [len(own), len(rest)])
+        fits.append(fit_machine(rows(np.concatenate([own, rest])), y))
+    return Machines(classes, [(i, REST) for i in range(len(fits))], np.array(fits))
+
+
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> dict[str, Machines]:
     """Machines learned from ``labelled(doc_id, text, lang)``.
 
-    Learns from about ``per_language`` texts of each language, chosen by a
-    hash of their id (the documented bound of what reaches the driver); the
+    Learns every language that occurs, from about ``per_language`` texts each
+    and ``SAMPLE`` in all, chosen by a hash of their id (the documented bound
+    of what reaches the driver; at least one text of each is expected); the
     result maps "" to the family machines and each family to its own.  Rows
     without text or label are left out.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.filter("text is not null and lang is not null")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = rows.groupBy("lang").count().collect()
     if not counts:
         return {}
-    chance = F.create_map(*[F.lit(v) for lang, n in counts for v in (lang, min(1.0, per_language / n))])
+    per_language = max(1, min(per_language, SAMPLE // len(counts)))
+    chance = labelled.sparkSession.createDataFrame([(lang, min(1.0, per_language / n)) for lang, n in counts], "lang string, chance double")
     draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << 20)) / (1 << 20)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,16 +148,22 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> dict[st
             cols = [b.column(0), pa.array(at, pa.list_(pa.int16())), pa.array([v[i].astype("f4") for v, i in zip(x, at)], pa.list_(pa.float32()))]
             yield pa.RecordBatch.from_arrays(cols, ["lang", "at", "value"])
 
-    chosen = rows.filter(draw < F.element_at(chance, F.col("lang"))).select("lang", "text")
+    chosen = rows.join(F.broadcast(chance), "lang").filter(draw < F.col("chance")).select("lang", "text")
     sample = chosen.mapInArrow(run, "lang string, at array<short>, value array<float>").limit(2 * per_language * len(counts)).toArrow()
-    x = np.zeros((len(sample), 1 << DIMS_BITS), np.float32)
-    for row, at, value in zip(x, sample.column("at"), sample.column("value")):
-        row[at.values.to_numpy()] = value.values.to_numpy()
+
+    def dense(places: np.ndarray) -> np.ndarray:
+        some = sample.take(pa.array(places))
+        x = np.zeros((len(places), 1 << DIMS_BITS), np.float32)
+        for row, at, value in zip(x, some.column("at"), some.column("value")):
+            row[at.values.to_numpy()] = value.values.to_numpy()
+        return x
+
     lang = np.array(sample.column("lang").to_pylist(), object)
     if not len(lang):
         return {}
     families = np.array([family(v) for v in lang], object)
-    return {"": fit_machines(x, families)} | {f: fit_machines(x[families == f], lang[families == f]) for f in set(families)}
+    own = {f: np.flatnonzero(families == f) for f in set(families)}
+    return {"": fit_each(dense, families)} | {f: fit_pairs(dense(at), lang[at]) for f, at in own.items()}
 
 
 def identify(docs: DataFrame, machines: dict[str, Machines], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -145,6 +145,16 @@ def test_languages_are_told_on_held_out_texts(spark, data_root):
     assert {r.lang_pred for r in language.identify(table(spark, ["word"]), nothing).collect()} == {"und"}
 
 
+def test_every_label_is_learned(spark):
+    # made-up languages: each has its own few words
+    rng = random.Random(8)
+    words = [["".join(rng.choices("abcdefghijklmnoprstuvwz", k=6)) for _ in range(5)] for _ in range(205)]
+    rows = [(i, " ".join(rng.choices(words[i % 205], k=30)), f"x{i % 205}") for i in range(615)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    told = language.identify(docs, language.fit(docs.filter("doc_id < 410"))).collect()
+    assert np.mean([r.lang_pred == f"x{r.doc_id % 205}" for r in told if r.doc_id >= 410]) > 0.97
+
+
 def test_model_scores_follow_the_counts(spark):
     texts = ["the cat sat", "the cat ran", "the cat the cat", "a", None, ""]
     rows = {r.doc_id: r for r in ngrams.score(table(spark, texts)).collect()}
