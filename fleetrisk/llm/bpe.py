@@ -1,11 +1,10 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Long texts are cut into overlapping chunks.  A chunk may begin in the middle
-of a pre-token, but wherever a space follows a non-space every reading of
-the text starts a new pre-token, so neighbouring chunks agree from the first
-such place in their overlap on: that is where they are stitched.  The pieces
-between two stitches are encoded on their own, in as many tasks as there are
-pieces, and give the ids of the whole text when put together.
+Long texts are cut at the first white space after a non-space that follows
+each chunk's length: every reading of the text starts a new pre-token there.
+The pieces are encoded on their own, in as many tasks as there are pieces, and
+give the ids of the whole text when put together.  A stretch without such a
+place stays one piece, however long it is.
 """
 
 from __future__ import annotations
