@@ -8,7 +8,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrisk.llm import bpe, embeddings, language, nearest, ngrams, packing, simhash, substrings, wrappers
+from fleetrisk.llm import (
+    bpe,
+    embeddings,
+    language,
+    nearest,
+    ngrams,
+    packing,
+    passages,
+    resampling,
+    simhash,
+    spelling,
+    substrings,
+    wrappers,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +104,21 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under an n-gram model of all of them."""
     return ngrams.score(_table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn for their likeness to the benchmark's texts, with every document's weight."""
+    drawn = resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The frequent words of all documents, each with the word it is probably a variant of."""
+    return spelling.variants(_table(spark, folder, "documents"))
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without runs of 20 words that occur earlier."""
+    clean = passages.remove_repeats(_table(spark, folder, "documents"))
+    removed = F.expr("aggregate(removed, 0L, (n, run) -> n + run.end - run.start)")
+    return clean.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
