@@ -134,8 +134,18 @@ def repeated_cells(docs: DataFrame, length: int, gram: int, bits: int) -> bytes:
     return bytes(out)
 
 
+def _copies(a: np.ndarray, b: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which windows, given by two hashes of their words, have an equal one before them."""
+    by = np.lexsort((start, doc, b, a))
+    new = np.append(True, (a[by][1:] != a[by][:-1]) | (b[by][1:] != b[by][:-1]))[: len(by)]
+    first = by[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    out = np.empty(len(by), bool)
+    out[by] = (doc[by] != doc[first]) | (start[by] != start[first])
+    return out
+
+
 def repeated_windows(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, bits: int = CELL_BITS) -> DataFrame:
-    """``(doc_id, start)`` of the windows of ``docs(doc_id, data)`` that also start earlier; ``start`` counts words."""
+    """``(doc_id, start, windows)``: runs of windows of ``docs(doc_id, data)`` that also start earlier; ``start`` counts words."""
     docs = docs.filter("doc_id is not null")
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, length, gram, bits))
 
@@ -151,20 +161,20 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, bi
             a, b = (_runs_hashed(w, length)[at] for w in words)
             text = np.repeat(np.arange(len(sizes)), sizes)[at]
             doc, start = part.column(0).to_numpy()[text], at - (np.cumsum(sizes) - sizes)[text]
-            by = np.lexsort((start, doc, b, a))
-            a, b, doc, start = (c[by] for c in (a, b, doc, start))
-            new = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[: len(a)]
-            first = np.flatnonzero(new)[np.cumsum(new) - 1]
-            copy = (doc != doc[first]) | (start != start[first])
-            # a copy is settled, so it gets a group of its own: a passage that very many
-            # documents share sends one row per block to the task of its group
+            copy = _copies(a, b, doc, start)
+            # a copy is settled: runs of them are one row with a group of its own, so a passage
+            # that very many documents share sends one row per block to the task of its group
+            head = ~copy | np.append(True, ~copy[:-1] | (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1))[: len(copy)]
+            settled = np.diff(np.flatnonzero(np.append(head, True))) * copy[head]
+            a, b, doc, start, copy = (c[head] for c in (a, b, doc, start, copy))
             own = (doc * 1_000_003 + start).astype(np.uint64) * np.uint64(ROW_FACTORS[0])
-            cols = [np.where(copy, own, a).view(np.int64), b.view(np.int64), doc, start.astype(np.int32), copy]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in cols], ["a", "b", "doc_id", "start", "copy"])
+            cols = [np.where(copy, own, a).view(np.int64), np.where(copy, 0, b).view(np.int64), doc, start.astype(np.int32), settled.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in cols], ["a", "b", "doc_id", "start", "settled"])
 
-    found = docs.select("doc_id", "data").mapInArrow(look_up, "a long, b long, doc_id long, start int, copy boolean")
+    found = docs.select("doc_id", "data").mapInArrow(look_up, "a long, b long, doc_id long, start int, settled int")
     alike = Window.partitionBy("a", "b").orderBy("doc_id", "start")
-    return found.withColumn("copy", F.col("copy") | (F.rank().over(alike) > 1)).filter("copy").select("doc_id", "start")
+    late = found.withColumn("late", F.rank().over(alike) > 1).filter("late or settled > 0")
+    return late.select("doc_id", "start", F.greatest("settled", F.lit(1)).alias("windows"))
 
 
 def remove_repeats(
@@ -186,18 +196,20 @@ def remove_repeats(
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data")
     )
-    starts = repeated_windows(rows, length, gram, bits).groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("start").alias("starts"))
+    late = repeated_windows(rows, length, gram, bits).groupBy(F.col("doc_id").alias("id")).agg(
+        F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows")
+    )
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in blocks(batches, 1):
             sizes, removed, kept = [], [], []
-            for data, found in zip(b.column(1), b.column(2)):
+            for data, starts, runs in zip(b.column(1), b.column(2), b.column(3)):
                 words = bytes(data.as_buffer()).split()
                 edge = np.zeros(len(words) + 1, np.int64)
-                if found.is_valid:
-                    at = np.unique(found.values.to_numpy())
-                    edge[at] += 1
-                    edge[at + length] -= 1
+                if starts.is_valid:
+                    at = starts.values.to_numpy()
+                    np.add.at(edge, at, 1)
+                    np.add.at(edge, at + runs.values.to_numpy() + (length - 1), -1)
                 gone = np.cumsum(edge) > 0
                 turns = np.flatnonzero(np.diff(gone, prepend=False)).tolist()
                 runs = list(zip(turns[::2], turns[1::2]))
@@ -210,5 +222,5 @@ def remove_repeats(
             cols = [b.column(0), pa.array(sizes, pa.int64()), pa.array(removed, kind), pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(cols, ["doc_id", "n_words", "removed", "kept"])
 
-    found = rows.join(starts, F.col("doc_id").eqNullSafe(F.col("id")), "left").select("doc_id", "data", "starts")
+    found = rows.join(late, F.col("doc_id").eqNullSafe(F.col("id")), "left").select("doc_id", "data", "starts", "windows")
     return found.mapInArrow(cut_out, "doc_id long, n_words long, removed array<struct<start:long,end:long>>, kept string")
