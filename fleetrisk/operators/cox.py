@@ -31,7 +31,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark import StorageLevel
@@ -84,15 +84,14 @@ class ModelSpec:
     numeric: list[str]
     category: str | None = "model"
     only: tuple[str, str] | None = None  # (column, value): restrict the model to those rows
+    below: tuple[str, int] | None = None  # (column, value): restrict it to rows with less than the value
     levels: list[str] = field(default_factory=list)
 
     def columns(self) -> list[str]:
         cols = [self.event, *self.numeric]
         if self.category:
             cols.append(self.category)
-        if self.only:
-            cols.append(self.only[0])
-        return cols
+        return cols + [limit[0] for limit in (self.only, self.below) if limit]
 
     def terms(self) -> list[str]:
         dummies = [f"{self.category}[T.{lv}]" for lv in self.levels[1:]] if self.category else []
@@ -132,7 +131,8 @@ def component_specs(risk_set: str = "pooled", flags: dict[str, str] = COMPONENT_
 
 
 def _model_rows(train: DataFrame, spec: ModelSpec) -> DataFrame:
-    return train if spec.only is None else train.filter(F.col(spec.only[0]) == F.lit(spec.only[1]))
+    rows = train if spec.only is None else train.filter(F.col(spec.only[0]) == F.lit(spec.only[1]))
+    return rows if spec.below is None else rows.filter(F.col(spec.below[0]) < F.lit(spec.below[1]))
 
 
 def resolve_levels(train: DataFrame, specs: Sequence[ModelSpec]) -> list[ModelSpec]:
@@ -147,11 +147,11 @@ def resolve_levels(train: DataFrame, specs: Sequence[ModelSpec]) -> list[ModelSp
         if s.category is None:
             out.append(s)
             continue
-        key = (s.category, s.only)
+        key = (s.category, s.only, s.below)
         if key not in cache:
             rows = _model_rows(train, s).filter(F.col(s.category).isNotNull()).select(s.category).distinct()
             cache[key] = sorted(r[0] for r in rows.collect())
-        out.append(ModelSpec(s.key, s.event, list(s.numeric), s.category, s.only, cache[key]))
+        out.append(replace(s, numeric=list(s.numeric), levels=cache[key]))
     return out
 
 
@@ -168,9 +168,9 @@ def _stacked(train: DataFrame, specs: Sequence[ModelSpec], p: int, start: str, e
     Models over the same rows are stacked with one ``inline`` of an array of
     structs (a single scan); rows with a null covariate are dropped.
     """
-    groups: dict[str, list[ModelSpec]] = {}
+    groups: dict[tuple, list[ModelSpec]] = {}
     for s in specs:
-        groups.setdefault(s.only, []).append(s)
+        groups.setdefault((s.only, s.below), []).append(s)
     parts = []
     for members in groups.values():
         rows = _model_rows(train, members[0])
@@ -666,6 +666,15 @@ def fit_cox(
     return CoxFit(list(specs), coefficients, design, baseline, params)
 
 
+def pick_models(fit: CoxFit, names: dict[str, str]) -> CoxFit:
+    """Some models of a family under new keys; ``names`` maps old keys to new ones."""
+    renamed = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col("model_key")]
+    own = lambda df: df.filter(F.col("model_key").isin(list(names))).withColumn("model_key", renamed)
+    specs = [replace(s, key=names[s.key]) for s in fit.specs if s.key in names]
+    params = {new: fit.params[old] for old, new in names.items()}
+    return CoxFit(specs, own(fit.coefficients), own(fit.design), own(fit.baseline), params)
+
+
 # --- scoring ----------------------------------------------------------------------
 
 

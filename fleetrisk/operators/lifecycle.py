@@ -149,6 +149,18 @@ def component_day_failures(instances: DataFrame, fail_days: DataFrame) -> DataFr
     return _expand(instances, fail_days)
 
 
+def panel_of_day(instances: DataFrame, fail_days: DataFrame, date) -> DataFrame:
+    """The rows of :func:`component_day_failures` for one date, without expanding the others."""
+    day = _as_date(date)
+    failed = fail_days.filter(F.col("date") == day).select("machineID", "comp", F.lit(True).alias("failed")).distinct()
+    live = instances.filter((F.col("start_date") < day) & (day <= F.col("end_date"))).join(failed, ["machineID", "comp"], "left")
+    clock = F.datediff(day, "start_date")
+    return live.select(
+        "machineID", "comp", "component_instance", "component_instance_id", day.alias("date"),
+        F.coalesce("failed", F.lit(False)).alias("component_failure"), (clock - 1).alias("start"), clock.alias("end"),
+    )
+
+
 def covered_instances(panel: DataFrame, first_date) -> DataFrame:
     """Drop whole instances having any panel day before ``first_date``.
 
@@ -252,6 +264,7 @@ __all__ = [
     "instance_ever_failed",
     "lagged_features",
     "model_table",
+    "panel_of_day",
     "split_train_calibration_test",
     "split_train_test",
     "test_rows",

@@ -27,6 +27,7 @@ from fleetrisk.operators import prioritize as pr
 from fleetrisk.operators import survival as sv
 from fleetrisk.plans import queries as q
 from fleetrisk.plans.flow import FleetFlow
+from fleetrisk.plans.models import category_levels
 from fleetrisk.plans.storage import fingerprint, input_signature, mark_stage, read_table, stage_mark, stage_root, write_table
 from fleetrisk.sources import LOG_NAMES, clean_log, ingest_counts, quarantine, read_logs
 from fleetrisk.sources.logs import log_path
@@ -150,6 +151,7 @@ def _scoring(spark: SparkSession, source_dir: str, out_dir: str | None, split_da
             "cox_design": fit.design,
             "cox_baseline_hazard": fit.baseline,
             "cox_fit_status": status,
+            "cox_levels": category_levels(spark, fit),
             "score_components": flow.scored,
         },
     )
@@ -157,6 +159,12 @@ def _scoring(spark: SparkSession, source_dir: str, out_dir: str | None, split_da
     return root
 
 
+def scored_stage(spark: SparkSession, source_dir: str, out_dir: str | None = None, split_date: str = SPLIT_DATE) -> str:
+    """The folder of the scoring stage, built first when it does not match the input."""
+    root, key = _root(spark, source_dir, out_dir), _key(spark, source_dir, "scoring", split_date)
+    return root if stage_mark(spark, root, "scoring") == key else _scoring(spark, source_dir, out_dir, split_date)
+
+
 def cox_training_scoring(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, split_date: str = SPLIT_DATE
 ) -> DataFrame:
@@ -170,15 +178,21 @@ def cox_training_scoring(
 
 def _risk(spark: SparkSession, source_dir: str, out_dir: str | None = None, split_date: str = SPLIT_DATE) -> DataFrame:
     """The written risk table, built first when it does not match the input."""
-    root, key = _root(spark, source_dir, out_dir), _key(spark, source_dir, "scoring", split_date)
-    if stage_mark(spark, root, "scoring") != key:
-        _scoring(spark, source_dir, out_dir, split_date)
+    root, key = scored_stage(spark, source_dir, out_dir, split_date), _key(spark, source_dir, "scoring", split_date)
     if stage_mark(spark, root, "risk") != key:
         _start(spark, root, "risk")
         scored = read_table(spark, f"{root}/score_components")
-        write_table(pr.risk_table(pr.with_install_date(scored)).orderBy("machineID", "date"), f"{root}/risk_table")
+        risk = pr.risk_table(pr.with_install_date(scored)).hint("rebalance", "date").sortWithinPartitions("date", "machineID")
+        write_table(risk, f"{root}/risk_table", ["date"])
+        write_table(pr.component_install_date(scored).hint("rebalance", "install_date"), f"{root}/part_first_days", ["install_date"])
         mark_stage(spark, root, "risk", key)
-    return read_table(spark, f"{root}/risk_table")
+    return read_risk(spark, root)
+
+
+def read_risk(spark: SparkSession, root: str) -> DataFrame:
+    """The written risk table, one partition per date."""
+    schema = pr.risk_table(pr.with_install_date(read_table(spark, f"{root}/score_components"))).schema
+    return spark.read.schema(schema).parquet(f"{root}/risk_table").select(schema.names)
 
 
 def fleet_risk_ranking(

@@ -89,9 +89,10 @@ def mark_stage(spark: SparkSession, root: str, stage: str, key: str) -> None:
     stream.close()
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    w = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, keep_others: bool = False) -> None:
+    """Replace the table at ``path`` with ``df``; with ``keep_others``, only the
+    partitions that ``df`` has rows for."""
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
