@@ -30,6 +30,7 @@ from fleetrisk.plans.flow import FleetFlow
 from fleetrisk.plans.models import category_levels
 from fleetrisk.plans.storage import fingerprint, input_signature, mark_stage, read_table, stage_mark, stage_root, write_table
 from fleetrisk.sources import LOG_NAMES, clean_log, ingest_counts, quarantine, read_logs
+from fleetrisk.sources.csv import compare_rows, inferred_types, read_csv, read_records, typed_records, write_csv
 from fleetrisk.sources.logs import log_path
 
 SUMMARY_SCHEMA = T.StructType([T.StructField("output", T.StringType()), T.StructField("row_count", T.LongType())])
@@ -43,6 +44,7 @@ EDA_TABLES = (
 )
 MODEL_TABLES = ("sensor_anomalies", "component_day_failures", "model_table")
 SCORING_TABLES = ("cox_fit", "cox_baseline_hazard", "cox_fit_status", "score_components")
+EXPORTED = (*EDA_TABLES, "model_table", "score_components", "risk_table")
 STAGES = ("eda", "model", "scoring", "risk")
 
 
@@ -221,6 +223,49 @@ def fleet_risk_ranking(
     return read_table(spark, ranked_path).orderBy("rank")
 
 
+def csv_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the derived tables as headed CSV, the form in which other tools take them.
+
+    Every table goes to ``csv/<name>``, replaces its earlier export and is read
+    back: the result has one row per table with the rows that came back and
+    the rows that came back changed."""
+    risk = _risk(spark, source_dir, out_dir)
+    root, rows = _root(spark, source_dir, out_dir), []
+    for name in EXPORTED:
+        table, path = risk if name == "risk_table" else read_table(spark, f"{root}/{name}"), f"{root}/csv/{name}"
+        write_csv(table, path)
+        rows.append((name, *compare_rows(table, read_csv(spark, path, table.schema))))
+    return spark.createDataFrame(rows, "output string, row_count bigint, rows_changed bigint")
+
+
+def csv_log_ingest(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Load the five logs from headed CSV files ``<csv_dir>/<name>.csv`` without declared types.
+
+    The types are inferred from all records.  Records with a wrong number of
+    fields or a value that does not fit its column go to ``csv_quarantine`` with
+    their original text, all others to one typed table per log under
+    ``typed``.  Returns one row per table and column."""
+    out, broken = None, None
+    for name in LOG_NAMES:
+        records = read_records(spark, log_path(csv_dir, name, "csv"))
+        types = inferred_types(records)
+        rows = typed_records(records, types)
+        write_table(rows.filter("broken is null").select("row.*"), f"{out_dir}/typed/{name}")
+        mine = rows.filter("broken is not null").select(F.lit(name).alias("table_name"), F.col("broken").alias("reason"), "record")
+        broken = mine if broken is None else broken.unionAll(mine)
+    write_table(broken, f"{out_dir}/csv_quarantine", ["table_name"])
+    left = dict(spark.read.schema(broken.schema).parquet(f"{out_dir}/csv_quarantine").groupBy("table_name").count().collect())
+    for name in LOG_NAMES:
+        table = read_table(spark, f"{out_dir}/typed/{name}")
+        n, bad = F.count("*"), F.lit(left.get(name, 0)).cast("long")
+        columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("column_type"), F.count(c).alias("n_filled")) for c, t in table.dtypes])
+        mine = table.agg(columns.alias("columns"), n.alias("rows_out")).select(
+            F.lit(name).alias("table_name"), F.inline("columns"), (F.col("rows_out") + bad).alias("rows_in"), bad.alias("rows_quarantined"), "rows_out"
+        )
+        out = mine if out is None else out.unionAll(mine)
+    return out
+
+
 def survival_eda_fits(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weibull fits per machine model with their curves, and the duration
     summaries (box statistics, histogram, density); returns the fits."""
@@ -268,6 +313,8 @@ __all__ = [
     "COMPONENTS",
     "LOG_NAMES",
     "cox_training_scoring",
+    "csv_export",
+    "csv_log_ingest",
     "drilldown_panels",
     "eda_tables_build",
     "fleet_risk_ranking",
