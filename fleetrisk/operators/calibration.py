@@ -24,10 +24,10 @@ def own_scores(scored: DataFrame) -> DataFrame:
     return scored.select("component_instance_id", "machineID", "comp", "date", own.alias("score")).filter("score is not null")
 
 
-def with_outcome(rows: DataFrame, fail_days: DataFrame, days: int = 2) -> DataFrame:
-    """Adds ``failed``: 1 if the machine's component fails within the ``days`` days after the row's date."""
-    warned = fail_days.select("machineID", "comp", F.explode(F.transform(F.sequence(F.lit(1), F.lit(days)), lambda n: F.date_sub("date", n))).alias("date"))
-    return rows.join(warned.distinct().withColumn("failed", F.lit(1)), ["machineID", "comp", "date"], "left").fillna(0, ["failed"])
+def with_outcome(rows: DataFrame, fail_days: DataFrame, days: int = 2, keys: Sequence[str] = ("machineID", "comp")) -> DataFrame:
+    """Adds ``failed``: 1 if what ``keys`` name fails within the ``days`` days after the row's date, else 0."""
+    warned = fail_days.select(*keys, F.explode(F.transform(F.sequence(F.lit(1), F.lit(days)), lambda n: F.date_sub("date", n))).alias("date"))
+    return rows.join(warned.distinct().withColumn("failed", F.lit(1)), [*keys, "date"], "left").fillna(0, ["failed"])
 
 
 def merged_blocks(n: np.ndarray, events: np.ndarray) -> np.ndarray:

@@ -135,10 +135,16 @@ def model_table_build(spark: SparkSession, source_dir: str, out_dir: str | None
     return summary
 
 
-def _scoring(spark: SparkSession, source_dir: str, out_dir: str | None, split_date: str) -> str:
-    root, key = _root(spark, source_dir, out_dir), _key(spark, source_dir, "scoring", split_date)
+def model_stage(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> str:
+    """The folder of the model stage, built first when it does not match the input."""
+    root = _root(spark, source_dir, out_dir)
     if stage_mark(spark, root, "model") != _key(spark, source_dir, "model"):
         model_table_build(spark, source_dir, out_dir)
+    return root
+
+
+def _scoring(spark: SparkSession, source_dir: str, out_dir: str | None, split_date: str) -> str:
+    root, key = model_stage(spark, source_dir, out_dir), _key(spark, source_dir, "scoring", split_date)
     _start(spark, root, "scoring")
     flow = FleetFlow(spark, source_dir, split_date=split_date,
                      stages={"model_table": read_table(spark, f"{root}/model_table")})
