@@ -10,13 +10,11 @@ touch:
   by date.  A batch is first de-duplicated against the store partitions of
   its own dates (anti join), so a replayed batch or a repeated reading adds
   nothing.  This is what makes a restart neither lose nor double count.
-* **Outputs** are partitioned tables rewritten per touched partition with
-  dynamic partition overwrite: by date for daily means and flags, by a
-  machine bucket for anomalies, whose trailing windows and backfilled
-  deviations reach across days.  A changed partition is computed into a
-  staging copy first and then swapped in, so no job reads and overwrites
-  the same files (daily means, computed from the readings store alone,
-  are written in place).  Partitioned writes are rebalanced by the partition
+* **Outputs** are partitioned by date, and only the dates that a batch changes
+  are rewritten, with dynamic partition overwrite.  What is computed from the
+  old output goes into a staging copy first and is then swapped in, so no job
+  reads and overwrites the same files (daily means, computed from the readings
+  store alone, are written in place).  Partitioned writes are rebalanced by the partition
   column (AQE splits a large partition and merges small ones), so a date
   is written as a few right-sized files rather than one file per task.
 
@@ -26,17 +24,15 @@ same job again resumes from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetrisk.columns import DAILY_MEAN_COLUMNS, ERROR_CODES, SENSOR_COLUMNS, anomaly_flag, zscore
+from fleetrisk.columns import DAILY_MEAN_COLUMNS, ERROR_CODES, SENSOR_COLUMNS, WINDOW_DAYS, anomaly_flag, zscore
 from fleetrisk.operators import events as ev
 from fleetrisk.operators import features as fe
-from fleetrisk.plans.storage import _fs_path, read_table, stage_root
+from fleetrisk.plans.storage import _fs_path, stage_root
 from fleetrisk.sources.logs import SCHEMAS, clean_log, log_path
 
-DEFAULT_BUCKETS = 64
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
@@ -59,6 +55,11 @@ def _stream(spark: SparkSession, path: str, name: str, max_files: int | None) ->
     return reader.parquet(path)
 
 
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one while nothing has been written there."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def _swap_partitions(spark: SparkSession, rows: DataFrame, target: str, staging: str | None, partition: str) -> None:
     """Write ``rows`` (complete contents of the partitions they cover) into
     ``target``, replacing only those partitions.
@@ -67,8 +68,7 @@ def _swap_partitions(spark: SparkSession, rows: DataFrame, target: str, staging:
     computed from other tables (``staging=None``) are written directly.
     """
     if staging is not None:
-        staged = rows.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        staged.partitionBy(partition).parquet(staging)
+        rows.write.mode("overwrite").parquet(staging)
         rows = spark.read.parquet(staging)
     rows.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         partition
@@ -144,7 +144,8 @@ def streaming_daily_sensor_means(
         batch.unpersist()
 
     _run(_stream(spark, log_path(source_dir, "telemetry"), "telemetry", max_files_per_trigger), handle, f"{root}/checkpoint")
-    return read_table(spark, output).select("machineID", "date", *DAILY_MEAN_COLUMNS)
+    means = "machineID bigint, date date, " + ", ".join(f"{c} double" for c in DAILY_MEAN_COLUMNS)
+    return _table(spark, output, means).select("machineID", "date", *DAILY_MEAN_COLUMNS)
 
 
 def streaming_daily_event_flags(
@@ -172,57 +173,71 @@ def streaming_daily_event_flags(
 
     _finish_swap(spark, output, staging, "date")
     _run(_stream(spark, log_path(source_dir, "errors"), "errors", max_files_per_trigger), handle, f"{root}/checkpoint")
-    return read_table(spark, output).select("machineID", "date", *ERROR_CODES)
+    flags = "machineID bigint, date date, " + ", ".join(f"{c} int" for c in ERROR_CODES)
+    return _table(spark, output, flags).select("machineID", "date", *ERROR_CODES)
+
+
+ANOMALY_COLUMNS = [c for s in DAILY_MEAN_COLUMNS for c in (zscore(s), anomaly_flag(s))]
+ANOMALY_SCHEMA = "machineID bigint, date date, " + ", ".join(f"{c} {'int' if c.startswith('anomaly') else 'double'}" for c in ANOMALY_COLUMNS)
+
+
+def _anomaly_days(means: DataFrame) -> DataFrame:
+    """Anomalies of daily means, with ``lender``: the day whose deviation a day uses.
+
+    A day alone in its window has no deviation and borrows that of the next
+    day that has one; ``lender`` is then later than the day, or null."""
+    by_day = Window.partitionBy("machineID").orderBy(F.unix_date("date"))
+    later_first = Window.partitionBy("machineID").orderBy(F.unix_date("date").desc())
+    alone = F.count("*").over(by_day.rangeBetween(-(WINDOW_DAYS - 1), 0)) == 1
+    timeline = means.select("machineID", "date", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in DAILY_MEAN_COLUMNS], alone.alias("alone"))
+    found = fe.sensor_anomalies(timeline)
+    return found.select("machineID", "date", *ANOMALY_COLUMNS, *DAILY_MEAN_COLUMNS, F.last(F.when(~F.col("alone"), F.col("date")), True).over(later_first).alias("lender"))
+
+
+def _borrowers(output: DataFrame, changed: DataFrame) -> DataFrame:
+    """``(machineID, date)`` of the days whose borrowed deviation ``changed(machineID, day)`` can change."""
+    waiting = output.filter("lender is null or lender > date").select("machineID", "date", "lender")
+    between = (F.col("date") < F.col("day")) & (F.col("lender").isNull() | (F.col("day") <= F.col("lender")))
+    return waiting.join(changed, "machineID").filter(between).select("machineID", "date").distinct()
 
 
 def streaming_sensor_anomalies(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Rolling 21-day anomaly flags kept current from a telemetry stream.
 
-    A late reading changes its day's mean, every later day whose window
-    covers it and the backfilled deviations before it, so a batch recomputes
-    the whole daily history of the machines it touched.  Daily means and
-    anomalies are partitioned by ``pmod(xxhash64(machineID), buckets)``; a
-    batch rewrites only the buckets of its machines.
+    A reading changes its day's mean, the days whose window covers it, and the
+    earlier days that borrow their deviation from one of these.  A batch
+    recomputes these days of its machines and rewrites the partitions of these
+    dates, in which the rows of other machines are kept.  Readings that arrive on
+    their day so rewrite that day alone, whatever the length of the history.
     """
-    root = f"{stage_root(spark, source_dir, out_dir)}/stream/sensor_anomalies"
-    store, means_path, output = f"{root}/readings", f"{root}/daily_means", f"{root}/output"
-    bucket = F.pmod(F.xxhash64("machineID"), F.lit(buckets)).cast("int").alias("bucket")
+    root = f"{stage_root(spark, source_dir, out_dir)}/stream/sensor_anomaly_days"
+    store, output, staging = f"{root}/readings", f"{root}/output", f"{root}/staging"
+    stored = ", ".join([ANOMALY_SCHEMA, *[f"{c} double" for c in DAILY_MEAN_COLUMNS], "lender date"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         clean, dates = _append_new_readings(spark, batch, store)
-        if not dates:
-            batch.unpersist()
-            return
-        keys = clean.select("machineID", "date").distinct().select("machineID", "date", bucket)
-        bks = [r[0] for r in keys.select("bucket").distinct().collect()]
-        # recompute the touched machine-days from the store
-        readings = spark.read.parquet(store).filter(F.col("date").isin(dates))
-        readings = readings.join(keys.select("machineID", "date"), ["machineID", "date"], "left_semi").drop("date")
-        fresh = ev.daily_sensor_means(readings).select("*", bucket)
-        if _exists(spark, means_path):
-            old = spark.read.parquet(means_path).filter(F.col("bucket").isin(bks))
-            kept = old.join(keys, ["machineID", "date", "bucket"], "left_anti")
-            fresh = fresh.unionByName(kept.select(*fresh.columns))
-        _swap_partitions(spark, fresh, means_path, f"{root}/staging_means", "bucket")
-        # whole histories of the touched buckets: timeline means are zero-filled
-        means = spark.read.parquet(means_path).filter(F.col("bucket").isin(bks))
-        timeline = means.select(
-            "machineID", "date", "bucket", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in DAILY_MEAN_COLUMNS]
-        )
-        cols = [c for s in DAILY_MEAN_COLUMNS for c in (zscore(s), anomaly_flag(s))]
-        anomalies = fe.sensor_anomalies(timeline).select("machineID", "date", *cols, "bucket")
-        _swap_partitions(spark, anomalies, output, f"{root}/staging_output", "bucket")
+        if dates:
+            old = _table(spark, output, stored)
+            changed = clean.select("machineID", F.col("date").alias("day")).distinct()
+            covered = changed.select("machineID", F.explode(F.sequence("day", F.date_add("day", WINDOW_DAYS - 1))).alias("date"))
+            days = covered.unionByName(_borrowers(old, changed)).distinct().persist()
+            since = days.groupBy("machineID").agg(F.min("date").alias("since"))
+            touched = sorted(r[0] for r in days.select("date").distinct().collect())
+            # a machine's days are right from ``since`` on, when the window before it is read too
+            readings = spark.read.parquet(store).filter(F.col("date").isin(dates)).drop("date")
+            known = old.filter(~F.col("date").isin(dates) & (F.col("date") >= F.date_sub(F.lit(touched[0]), WINDOW_DAYS - 1)))
+            means = ev.daily_sensor_means(readings).unionByName(known.select("machineID", "date", *DAILY_MEAN_COLUMNS))
+            context = means.join(since, "machineID").filter(F.col("date") >= F.date_sub("since", WINDOW_DAYS - 1)).drop("since")
+            fresh = _anomaly_days(context).join(since, "machineID").filter("date >= since").drop("since")
+            kept = old.join(since, "machineID", "left").filter("since is null or date < since").drop("since")
+            rows = fresh.unionByName(kept).filter(F.col("date").isin(touched))
+            _swap_partitions(spark, rows, output, staging, "date")
+            days.unpersist()
         batch.unpersist()
 
-    _finish_swap(spark, means_path, f"{root}/staging_means", "bucket")
-    _finish_swap(spark, output, f"{root}/staging_output", "bucket")
+    _finish_swap(spark, output, staging, "date")
     _run(_stream(spark, log_path(source_dir, "telemetry"), "telemetry", max_files_per_trigger), handle, f"{root}/checkpoint")
-    cols = [c for s in DAILY_MEAN_COLUMNS for c in (zscore(s), anomaly_flag(s))]
-    return read_table(spark, output).select("machineID", "date", *cols)
+    return _table(spark, output, stored).select("machineID", "date", *ANOMALY_COLUMNS)
