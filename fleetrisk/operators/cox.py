@@ -11,8 +11,8 @@ Design
   adds its weighted sums at ``end`` and subtracts them at ``start``; a
   descending running sum over the per-time totals of one model then gives
   the risk-set sums ``S0, S1, S2`` at each event time (a row is at risk on
-  ``(start, end]``).  Efron's tie correction expands each event time into its
-  ``d`` terms.  Only ``1 + p + p(p+1)/2`` numbers per model reach the driver,
+  ``(start, end]``).  Efron's tie correction sums the ``d`` terms of an event
+  time in closed form.  Only ``1 + p + p(p+1)/2`` numbers per model reach the driver,
   where the p x p Newton step is solved.
 * The fitted model is a pair of small tables: coefficients (with training
   means and deviations) and the Breslow baseline.  Scoring is column
@@ -293,6 +293,51 @@ def _eta_sql(p: int) -> str:
     )
 
 
+#: Efron terms whose argument is below this are added one by one, so about as many at most.
+DIRECT_TERMS = 32
+
+
+def _ties_sql(p: int) -> str:
+    """Likelihood, gradient and information per point from ``event_times``, in closed form.
+
+    With ``d`` failures at one time, ``A_l = h (x - l)`` for ``h = D0 / d`` and
+    ``x = S0 / h``, and every other sum is linear in ``A_l``.  So three numbers per event
+    time suffice: the sums of ``ln(x - l)``, ``1 / (x - l)`` and ``1 / (x - l)^2``.  They are
+    differences of the log-gamma function and its derivatives, taken from their series
+    in ``1 / z``; the last terms, where the series is not exact, are added one by
+    one.  The work at one time does not grow with its number of failures.
+    """
+    pairs = _pairs(p)
+    series = {
+        "c": "(-1 / (24 * {z}) + 7 / (2880 * POWER({z}, 3)) - 31 / (40320 * POWER({z}, 5)))",
+        "e": "(1 / (24 * {z} * {z}) - 7 / (960 * POWER({z}, 4)) + 31 / (8064 * POWER({z}, 6)))",
+        "q": "(-1 / (12 * POWER({z}, 3)) + 7 / (240 * POWER({z}, 5)) - 31 / (1344 * POWER({z}, 7)))",
+    }
+    part = lambda name, a, b: f"{series[name].format(z=a)} - {series[name].format(z=b)}"
+    rest = lambda term: f"IF(n < d, AGGREGATE(SEQUENCE(CAST(n AS INT), CAST(d AS INT) - 1), 0D, (total, l) -> total + {term}), 0D)"
+    lin = [f"S1_{j} - D1_{j} * S0 / D0 AS u_{j}, D1_{j} / D0 AS v_{j}" for j in range(p)]
+    totals = ["SUM(eta_ev - d * LN(h) - logs) AS ll"]
+    totals += [f"SUM(zev_{j} - u_{j} * r1 - d * v_{j}) AS g_{j}" for j in range(p)]
+    totals += [
+        f"SUM((S2_{j}_{k} - D2_{j}_{k} * S0 / D0) * r1 + d * D2_{j}_{k} / D0"
+        f" - u_{j} * u_{k} * r2 - (u_{j} * v_{k} + u_{k} * v_{j}) * r1 - d * v_{j} * v_{k}) AS i_{j}_{k}"
+        for j, k in pairs
+    ]
+    return f"""
+scaled AS (SELECT *, D0 / d AS h, S0 * d / D0 AS x FROM event_times),
+split AS (SELECT *, GREATEST(0D, LEAST(d, FLOOR(x - {DIRECT_TERMS}))) AS n FROM scaled),
+ends AS (SELECT *, x + 0.5D AS a, x - n + 0.5D AS b FROM split),
+ties AS (
+    SELECT *, {', '.join(lin)},
+        IF(n > 0, n * LN(b) + a * LOG1P(n / b) - n + {part('c', 'a', 'b')}, 0D) + {rest('LN(x - l)')} AS logs,
+        (IF(n > 0, LOG1P(n / b) + {part('e', 'a', 'b')}, 0D) + {rest('1 / (x - l)')}) / h AS r1,
+        (IF(n > 0, n / (a * b) + {part('q', 'b', 'a')}, 0D) + {rest('1 / ((x - l) * (x - l))')}) / (h * h) AS r2
+    FROM ends
+)
+SELECT model_key, cand, {', '.join(totals)} FROM ties GROUP BY model_key, cand
+"""
+
+
 def _pass_sql(p: int) -> str:
     """One Newton pass for every model as a single SQL statement.
 
@@ -310,12 +355,6 @@ def _pass_sql(p: int) -> str:
     sums += ["SUM(ev) AS d", "SUM(ev * eta) AS eta_ev"] + [f"SUM(ev * z_{j}) AS zev_{j}" for j in range(p)]
     running = [f"SUM(S{n}) OVER later AS S{n}" for n in risk_names] + [f"D{n}" for n in risk_names]
     running += ["d", "eta_ev"] + [f"zev_{j}" for j in range(p)]
-    a = ["S0 - l / d * D0 AS a0"] + [f"S1_{j} - l / d * D1_{j} AS a1_{j}" for j in range(p)]
-    a += [f"S2_{j}_{k} - l / d * D2_{j}_{k} AS a2_{j}_{k}" for j, k in pairs]
-    first = "CASE WHEN l = 0 THEN {} ELSE 0D END"
-    totals = [f"SUM({first.format('eta_ev')} - LN(a0)) AS ll"]
-    totals += [f"SUM({first.format(f'zev_{j}')} - a1_{j} / a0) AS g_{j}" for j in range(p)]
-    totals += [f"SUM(a2_{j}_{k} / a0 - (a1_{j} / a0) * (a1_{k} / a0)) AS i_{j}_{k}" for j, k in pairs]
     return f"""
 WITH weighted AS (
     SELECT model_key, cand, start, end, rows, events, {', '.join(z)}, eta, EXP(eta) AS w
@@ -340,12 +379,7 @@ event_times AS (
         WINDOW later AS (PARTITION BY model_key, cand ORDER BY time DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
     ) WHERE d > 0
 ),
-ties AS (
-    SELECT model_key, cand, l, eta_ev, {', '.join(f'zev_{j}' for j in range(p))}, {', '.join(a)}
-    FROM event_times LATERAL VIEW explode(sequence(0, CAST(d AS INT) - 1)) x AS l
-)
-SELECT model_key, cand, {', '.join(totals)} FROM ties GROUP BY model_key, cand
-"""
+{_ties_sql(p)}"""
 
 
 def _unit_pass_sql(p: int) -> str:
@@ -362,12 +396,6 @@ def _unit_pass_sql(p: int) -> str:
     sums = [f"SUM(rows * {e}) AS S{n}" for n, e in zip(names, prods)]
     sums += [f"SUM(ev * {e}) AS D{n}" for n, e in zip(names, prods)]
     sums += ["SUM(ev) AS d", "SUM(ev * eta) AS eta_ev"] + [f"SUM(ev * z_{j}) AS zev_{j}" for j in range(p)]
-    a = ["S0 - l / d * D0 AS a0"] + [f"S1_{j} - l / d * D1_{j} AS a1_{j}" for j in range(p)]
-    a += [f"S2_{j}_{k} - l / d * D2_{j}_{k} AS a2_{j}_{k}" for j, k in pairs]
-    first = "CASE WHEN l = 0 THEN {} ELSE 0D END"
-    totals = [f"SUM({first.format('eta_ev')} - LN(a0)) AS ll"]
-    totals += [f"SUM({first.format(f'zev_{j}')} - a1_{j} / a0) AS g_{j}" for j in range(p)]
-    totals += [f"SUM(a2_{j}_{k} / a0 - (a1_{j} / a0) * (a1_{k} / a0)) AS i_{j}_{k}" for j, k in pairs]
     return f"""
 WITH weighted AS (
     SELECT model_key, cand, end, rows, CAST(events AS DOUBLE) AS ev, {', '.join(f'z_{j}' for j in range(p))}, eta, EXP(eta) AS w
@@ -376,12 +404,7 @@ WITH weighted AS (
 event_times AS (
     SELECT * FROM (SELECT model_key, cand, end, {', '.join(sums)} FROM weighted GROUP BY model_key, cand, end) WHERE d > 0
 ),
-ties AS (
-    SELECT model_key, cand, l, eta_ev, {', '.join(f'zev_{j}' for j in range(p))}, {', '.join(a)}
-    FROM event_times LATERAL VIEW explode(sequence(0, CAST(d AS INT) - 1)) x AS l
-)
-SELECT model_key, cand, {', '.join(totals)} FROM ties GROUP BY model_key, cand
-"""
+{_ties_sql(p)}"""
 
 
 def newton_pass(collapsed: DataFrame, points: dict[tuple[str, int], np.ndarray], p: int, unit: bool = False) -> dict:
@@ -389,8 +412,8 @@ def newton_pass(collapsed: DataFrame, points: dict[tuple[str, int], np.ndarray],
 
     ``points`` maps ``(model_key, candidate)`` to a coefficient vector.  One
     aggregation job: per-time risk sums, a running sum per model and
-    candidate (not needed when every row spans one clock unit), the Efron
-    terms of each event time, and one row per point back to the driver.
+    candidate (not needed when every row spans one clock unit), the sums of the
+    Efron terms of each event time, and one row per point back to the driver.
     """
     pairs = _pairs(p)
     spark = collapsed.sparkSession

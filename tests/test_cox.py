@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +106,27 @@ def test_long_intervals_match_their_one_day_expansion(spark):
     hb = [(r.t, r.cum_hazard * math.exp(-cb.train_mean * cb.coef)) for r in b.baseline.orderBy("t").collect()]
     assert [t for t, _ in ha] == [t for t, _ in hb]
     assert [h for _, h in ha] == pytest.approx([h for _, h in hb], abs=1e-9)
+
+
+@pytest.mark.parametrize("unit", [True, False])
+def test_ties_of_any_number_equal_their_terms_one_by_one(spark, unit):
+    rng = np.random.default_rng(2)
+    # by time: how many rows of each (z_0, z_1) are at risk, and how many of them fail
+    groups = [(t, float(a), b / 3, int(n), int(rng.integers(0, n + 1))) for t, top in enumerate((3, 60, 900, 40_000), 1)
+              for a in (-1, 2) for b in (0, 1) for n in rng.integers(1, top, 1)]
+    groups += [(5, 0.5, 0.1, 700, 700), (6, 0.5, 0.1, 10**6, 1)]
+    rows = spark.createDataFrame([("m", t - 1, t, n, d, a, b) for t, a, b, n, d in groups], "model_key string, start int, end int, rows long, events long, z_0 double, z_1 double")
+    gamma = np.array([0.3, -0.7])
+    ll, g, info = cox.newton_pass(rows, {("m", 0): gamma}, 2, unit)["m", 0]
+    want_ll, want_g, want_info = 0.0, np.zeros(2), np.zeros((2, 2))
+    for t in range(1, 7):
+        z, n, d = (np.array([x[i] for x in groups if x[0] == t]) for i in (slice(1, 3), 3, 4))
+        w = np.exp(z @ gamma)
+        sums = lambda c: ((c * w).sum(), (c * w) @ z, (z * (c * w)[:, None]).T @ z)
+        (s0, s1, s2), (d0, d1, d2), ties = sums(n), sums(d), int(d.sum())
+        want_ll, want_g = want_ll + d @ (z @ gamma), want_g + d @ z
+        for share in np.arange(ties) / max(ties, 1):
+            a0, a1, a2 = s0 - share * d0, s1 - share * d1, s2 - share * d2
+            want_ll, want_g, want_info = want_ll - math.log(a0), want_g - a1 / a0, want_info + a2 / a0 - np.outer(a1 / a0, a1 / a0)
+    assert ll == pytest.approx(want_ll, rel=1e-12)
+    assert g == pytest.approx(want_g, rel=1e-9, abs=1e-8) and info == pytest.approx(want_info, rel=1e-9)
