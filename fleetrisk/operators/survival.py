@@ -142,7 +142,7 @@ def weibull_mle(t: np.ndarray, n: np.ndarray, d: np.ndarray, tol: float = 1e-12,
     while score(hi)[0] > 0 and hi < 1e8:
         lo, hi = hi, hi * 2.0
     r = 0.5 * (lo + hi)
-    it = 0
+    it, status = 0, "maximum iterations reached"
     for it in range(1, max_iter + 1):
         f, fp = score(r)
         if f > 0:
@@ -154,7 +154,7 @@ def weibull_mle(t: np.ndarray, n: np.ndarray, d: np.ndarray, tol: float = 1e-12,
         if not (lo < nr < hi):
             nr = 0.5 * (lo + hi)
         if abs(nr - r) <= tol * max(1.0, r):
-            r = nr
+            r, status = nr, "converged"
             break
         r = nr
     e = n * np.exp(r * lu)
@@ -176,7 +176,7 @@ def weibull_mle(t: np.ndarray, n: np.ndarray, d: np.ndarray, tol: float = 1e-12,
     except np.linalg.LinAlgError:
         var_l = var_r = cov_lr = None
     return {**out, "lambda_": float(lam), "rho_": float(r), "var_lambda": var_l, "var_rho": var_r,
-            "cov_lambda_rho": cov_lr, "log_likelihood": ll, "iterations": it, "status": "converged"}
+            "cov_lambda_rho": cov_lr, "log_likelihood": ll, "iterations": it, "status": status}
 
 
 def weibull_fit(df: DataFrame, duration: str, observed: str, groups: Sequence[str] = ()) -> DataFrame:

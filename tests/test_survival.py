@@ -75,3 +75,9 @@ def test_weibull_score_vanishes_at_solution():
     g_lam = -d.sum() * rho / lam + rho / lam * (n * u**rho).sum()
     g_rho = d.sum() / rho + (d * np.log(u)).sum() - (n * u**rho * np.log(u)).sum()
     assert abs(g_lam) < 1e-8 and abs(g_rho) < 1e-8
+
+
+def test_weibull_fit_says_when_it_stops_early():
+    t, n, d = [3, 8, 20, 31], [4, 6, 5, 2], [2, 5, 3, 1]
+    assert sv.weibull_mle(t, n, d)["status"] == "converged"
+    assert sv.weibull_mle(t, n, d, max_iter=1)["status"] == "maximum iterations reached"
