@@ -7,12 +7,12 @@ one machine per pair of languages separates the closely related ones.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ FAMILIES = {
     "turkic": "az kk ky tr uz",
     "indic": "bn gu hi mr ne pa ur",
 }
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 #: ASCII bytes that are no letters part words.
 _WORDS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -67,7 +67,7 @@ class Machines(NamedTuple):
 
 def has_letter(text: Column) -> Column:
     """Whether a text has what :func:`identify` counts as a letter; false for null."""
-    return F.coalesce(text.rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
 def family(lang: str) -> str:

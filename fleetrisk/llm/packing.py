@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetrisk.llm.bpe import load_encoding
+from fleetrisk.llm.bpe import load_encoding, token_ids
 from fleetrisk.llm.common import shared_folder
 from fleetrisk.session import ship_package
 
@@ -74,7 +74,7 @@ def _tokenized(docs: DataFrame, ranks_file: str, id_col: str, text_col: str) ->
         for b in batches:
             for at in range(0, b.num_rows, 512):
                 part = b.slice(at, 512)
-                ids = [np.array(enc.encode_ordinary(t.as_py() or ""), np.uint32) for t in part.column(1)]
+                ids = [np.array(token_ids(t.as_py() or "", ranks_file), np.uint32) for t in part.column(1)]
                 kept = [np.append(x, END_ID).astype("<u2" if enc.n_vocab <= 1 << 16 else "<u4").tobytes() for x in ids]
                 arrays = [pa.array(curve_keys(ids)), part.column(0), pa.array(kept, pa.binary())]
                 yield pa.RecordBatch.from_arrays(arrays, ["key", "doc_id", "ids"])

@@ -105,13 +105,38 @@ def test_no_task_compares_all_surroundings_of_a_common_line(spark, monkeypatch):
 
 def test_encoding_equals_the_whole_text_and_decodes_back(spark):
     texts = [None, "", "  a  \n\n b's 12,5  ", "x" * 500, " " * 300, "Straße und Maß. " * 60, "<|endoftext|>\n\n\t end "]
-    encoded = bpe.encode(table(spark, texts), MULTI, chunk=50)
+    encoded = bpe.encode(table(spark, texts), MULTI, chunk=50, overlap=20)
     enc = bpe.load_encoding(MULTI)
     for r in bpe.decode(encoded, MULTI).collect():
         assert r.ids == enc.encode_ordinary(texts[r.doc_id] or "")
         assert bytes(r.decoded).decode() == (texts[r.doc_id] or "")
 
 
+def test_chunks_are_stitched_where_their_pre_tokens_agree(spark, monkeypatch):
+    rng = random.Random(9)
+    odd = ["'s", "'", "l", "'ll", " ", "  ", "\n", "x1", "7", "--", "é", "漢字", "\x1c", "\u3000", "a b"]
+    texts = ["".join(rng.choices(odd, k=rng.randint(30, 200))) for _ in range(150)]
+    texts += ["".join(rng.choices("abcXYZ0123+/", k=3000)), "x" * 90 + " " * 90 + "'s" * 60 + "y"]  # no white space; runs longer than a chunk
+    enc = bpe.load_encoding(MULTI)
+    got = {r.doc_id: r.ids for r in bpe.encode(table(spark, texts), MULTI, chunk=40, overlap=12).collect()}
+    assert all(got[i] == enc.encode_ordinary(t) for i, t in enumerate(texts))
+    parts = [texts[150][at:at + 52] for at in range(0, 3000, 40)]
+    sides = [bpe.boundaries(t, 40, 12, i == 0) for i, t in enumerate(parts)]
+    assert sum(bool({*tail} & {*head}) for (_, tail), (head, _) in zip(sides, sides[1:])) > 60
+
+
+def test_millions_of_spaces_do_not_end_the_job(spark):
+    texts = ["a" + " " * 2_000_000 + "b 's", "\n" * 1_200_000, "plain text"]
+    ranks = {MULTI: bpe.load_encoding(MULTI), RANKS: bpe.load_encoding(RANKS)}
+    got = {r.doc_id: r for r in bpe.decode(bpe.encode(table(spark, texts), MULTI), MULTI).collect()}
+    assert all(bytes(got[i].decoded).decode() == t for i, t in enumerate(texts))
+    assert got[0].ids[-2:] == ranks[MULTI].encode_ordinary(" b 's")[-2:] and got[2].ids == ranks[MULTI].encode_ordinary(texts[2])
+    packed = packing.pack(table(spark, texts), RANKS).groupBy("doc_id").agg({"length": "sum", "doc_tokens": "max"}).collect()
+    assert len(packed) == 3 and all(r[1] == r[2] for r in packed)
+    some = "a" + " " * 15_000 + "b" + "\t" * 12_000
+    assert all(bpe.token_ids(some, f) == enc.encode_ordinary(some) for f, enc in ranks.items())
+
+
 def test_packing_places_every_token_once(spark):
     texts = [None, "", *("word%d and more. " % i * (i * 7 % 90) for i in range(60))]
     rows = packing.pack(table(spark, texts), RANKS, length=256).collect()
@@ -139,7 +164,7 @@ def test_languages_are_told_on_held_out_texts(spark, data_root):
     rest = docs.filter("doc_id % 3 = 1")
     told = language.identify(rest, machines).join(rest.select("doc_id", "lang"), "doc_id").collect()
     assert np.mean([r.lang == r.lang_pred for r in told]) > 0.97 and all(0 <= r.score <= 1 for r in told)
-    odd = language.identify(table(spark, [None, "", "12 %% 3"]), machines).collect()
+    odd = language.identify(table(spark, [None, "", "12 %% 3", "½ ² Ⅷ"]), machines).collect()
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
     nothing = language.fit(docs.filter("false").select("doc_id", "text", "lang"))
     assert {r.lang_pred for r in language.identify(table(spark, ["word"]), nothing).collect()} == {"und"}
