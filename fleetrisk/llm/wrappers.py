@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from fleetrisk.session import ship_package
 
 HELD_WRAPPERS = 2000
+#: Elements nested deeper only count where they tell whether a text belongs to the article.
+MAX_DEPTH = 100
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
+    r"""|<(/?)([a-z][\w:-]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -69,6 +71,22 @@ def _aside(label: str) -> bool:
     return any(words & _ASIDE_NAMES and words <= _ASIDE_NAMES | _PLACES for words in names)
 
 
+def _inside(path: tuple[str, ...], label: str) -> tuple[str, ...]:
+    """The path of an element with this label in ``path``; its length is bounded however deep pages nest."""
+    if len(path) < MAX_DEPTH:
+        return (*path, label)
+    tag, *names = label.replace("-", " ").split()
+    if tag in _ASIDE_TAGS or _aside(label):
+        label = "aside"
+    elif tag in ("article", "main", "header"):
+        label = tag
+    elif _ARTICLE_NAMES & set(names):
+        label = "div content"
+    else:
+        return path
+    return path if label in path[MAX_DEPTH:] else (*path, label)
+
+
 def _holds_article(items: list) -> bool:
     """Whether there is an article among ``items`` that is not named as a comment or the like."""
     inside = (t for t in items if t[0] != "#" and t[0].split()[0] not in _ASIDE_TAGS)
@@ -77,7 +95,8 @@ def _holds_article(items: list) -> bool:
 
 def texts(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """``(path, text)`` of every block of text, in page order."""
-    path: list[str] = []
+    tags: list[str] = []
+    paths: list[tuple[str, ...]] = [()]
     block: list[str] = []
     at = 0
 
@@ -85,7 +104,7 @@ def texts(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         text = " ".join(html.unescape("".join(block)).split())
         block.clear()
         if text:
-            yield tuple(path), text
+            yield paths[-1], text
 
     for m in _MARKUP.finditer(page):
         block.append(page[at : m.start()])
@@ -97,18 +116,22 @@ def texts(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             yield from flush()
         elif not tag or tag in _VOID and tag != "hr":
             block.append(" " * (tag == "br"))
-        elif tag in _INLINE and not _aside(_label(tag, m[4])) and (not m[2] or not any(p.split()[0] == tag for p in path)):
+        elif tag in _INLINE and not _aside(_label(tag, m[4])) and (not m[2] or tag not in tags):
             continue
         else:
             yield from flush()
             if m[2]:
-                opened = [i for i, p in enumerate(path) if p.split()[0] == tag]
-                del path[opened[-1] if opened else len(path) :]
+                if tag in tags:
+                    while tags.pop() != tag:
+                        paths.pop()
+                    paths.pop()
             else:
-                while path and tag in _CLOSED_BY.get(path[-1].split()[0], ()):
-                    path.pop()
+                while tags and tag in _CLOSED_BY.get(tags[-1], ()):
+                    tags.pop()
+                    paths.pop()
                 if tag != "hr":
-                    path.append(_label(tag, m[4]))
+                    tags.append(tag)
+                    paths.append(_inside(paths[-1], _label(tag, m[4])))
     block.append(page[at:])
     yield from flush()
 

@@ -261,6 +261,20 @@ def test_names_never_drop_the_element_that_holds_the_article(spark):
     assert got == dict.fromkeys(range(len(pages)), "Story")
 
 
+def test_deep_pages_and_stray_quotes_keep_their_text(spark):
+    deep = "<div>" * 5000
+    pages = [
+        deep + "<nav><ul><li>Menu</ul></nav><article><p>Story</p><div class=advert><p>Buy</p></div></article><footer>End</footer>",
+        "".join(f"<div class={'ab'[i % 2]}>" for i in range(5000)) + "<p>Story</p><aside><section><p>Side</p></section></aside>",
+        "<b><table><tr><td>" * 2000 + "Story", '<article><p title="a"b">Story</p></article>', "<article><p title='it=\"s>' class=\"x\">Story</article>",
+        "<article><p>Story</p></article></div></p>" + "</div>" * 5000 + "<footer>End</footer>", "<article><p title=\"open>Story</p></article>",
+    ]
+    rows = [(i, f"http://{i if i else 'a'}.org/", p) for i, p in enumerate(pages)] + [(9, "http://a.org/", deep + "<article>Other</article>"), (9, "http://a.org/", deep + "<article>Other</article>")]
+    found = wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = sorted((r.page_id, r.text) for r in found.collect())
+    assert got == [*((i, "Story") for i in range(len(pages))), (9, "Other"), (9, "Other")]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, ["x"]).filter("false")
     for found in (simhash.near_duplicates(none), substrings.remove_repeats(none), bpe.encode(none, MULTI), packing.pack(none, RANKS), ngrams.score(none)):
