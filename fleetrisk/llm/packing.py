@@ -79,8 +79,8 @@ def _tokenized(docs: DataFrame, ranks_file: str, id_col: str, text_col: str) ->
                 arrays = [pa.array(curve_keys(ids)), part.column(0), pa.array(kept, pa.binary())]
                 yield pa.RecordBatch.from_arrays(arrays, ["key", "doc_id", "ids"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "key long, doc_id long, ids binary")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, f"key long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 
 def _fill(length: int, width: str):
@@ -104,10 +104,11 @@ def _fill(length: int, width: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
-        types = [pa.int64()] * 6 + [pa.binary()]
+        types = [pa.null(), *[pa.int64()] * 5, pa.binary()]
         table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
         seq, held, room, out = TaskContext.get().partitionId() << 40, [], length, []
         for b in batches:
+            types[0] = b.schema.field(0).type
             for doc, raw in zip(b.column(0).to_pylist(), b.column(1)):
                 ids = np.frombuffer(raw.as_buffer(), width)
                 total, start = len(ids), 0
@@ -138,20 +139,23 @@ def pack(
     ids, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, and the
     piece's ``ids`` as little-endian unsigned 32-bit numbers.  Every document
     ends with the id 1, so null and empty texts have one token.  ``length``
-    must be a power of two.  Repeated rows are packed as often as they come;
+    must be a power of two.  Ids may be of any type that can be sorted, such as
+    a struct of several columns.  Repeated rows are packed as often as they come;
     an empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
     width = "<u2" if load_encoding(ranks_file).n_vocab <= 1 << 16 else "<u4"
     path = f"{shared_folder(docs.sparkSession)}/tokens-{uuid.uuid4().hex}"
     _tokenized(docs, ranks_file, id_col, text_col).write.parquet(path)
+    tokens = docs.sparkSession.read.parquet(path)
+    kind = tokens.schema["doc_id"].dataType.simpleString()
     return (
-        docs.sparkSession.read.parquet(path)
+        tokens
         .repartitionByRange("key", "doc_id")
         .sortWithinPartitions("key", "doc_id")
         .select("doc_id", "ids")
         .mapInArrow(
             _fill(length, width),
-            "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary",
+            f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary",
         )
     )
