@@ -46,8 +46,10 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens, packed into training sequences."""
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    """The documents' tokens, packed into training sequences; each piece names its document's id and row."""
+    named = docs.select(F.struct("doc_id", "row").alias("doc"), "text")
+    pieces = packing.pack(named, tokenizer_file("byte_bpe_50k.tiktoken"), id_col="doc")
+    return pieces.select("doc_id.*", *pieces.columns[1:])
 
 
 STAGES = [
