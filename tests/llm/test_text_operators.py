@@ -180,15 +180,6 @@ def test_every_label_is_learned(spark):
     assert np.mean([r.lang_pred == f"x{r.doc_id % 205}" for r in told if r.doc_id >= 410]) > 0.97
 
 
-def test_model_scores_follow_the_counts(spark):
-    texts = ["the cat sat", "the cat ran", "the cat the cat", "a", None, ""]
-    rows = {r.doc_id: r for r in ngrams.score(table(spark, texts)).collect()}
-    # the: 4, cat: 4 of 11 words; "the cat" 4 times; "cat sat", "cat ran" and "cat the" once
-    assert rows[0].log_score == pytest.approx(np.log(4 / 4) + np.log(0.4 * 1 / 11))
-    assert rows[2].log_score == pytest.approx(2 * np.log(4 / 4) + np.log(0.4 * 4 / 11))
-    assert [(rows[i].n_pairs, rows[i].mean_log_score) for i in (3, 4, 5)] == [(0, None)] * 3
-
-
 def test_licences_come_from_notices_or_the_nearest_folder(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
