@@ -24,6 +24,8 @@ same job again resumes from it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -149,12 +151,17 @@ def streaming_daily_sensor_means(
 
 
 def streaming_daily_event_flags(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    on_change: Callable[[list], None] | None = None,
 ) -> DataFrame:
     """Error-code presence flags per machine and date from an error-log stream.
 
     Presence is a maximum, so a repeated or replayed row changes nothing: a
-    batch merges its flags into the rows of the dates it touches.
+    batch merges its flags into the rows of the dates it touches.  ``on_change``
+    is called with these dates within the batch, after they are written.
     """
     root = f"{stage_root(spark, source_dir, out_dir)}/stream/daily_event_flags"
     output, staging = f"{root}/output", f"{root}/staging"
@@ -170,6 +177,8 @@ def streaming_daily_event_flags(
             merged = flags.unionByName(old.select(*flags.columns))
         merged = merged.groupBy("machineID", "date").agg(*[F.max(c).cast("int").alias(c) for c in ERROR_CODES])
         _swap_partitions(spark, merged, output, staging, "date")
+        if on_change:
+            on_change(dates)
 
     _finish_swap(spark, output, staging, "date")
     _run(_stream(spark, log_path(source_dir, "errors"), "errors", max_files_per_trigger), handle, f"{root}/checkpoint")
@@ -202,7 +211,11 @@ def _borrowers(output: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def streaming_sensor_anomalies(
-    spark: SparkSession, source_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    on_change: Callable[[list], None] | None = None,
 ) -> DataFrame:
     """Rolling 21-day anomaly flags kept current from a telemetry stream.
 
@@ -211,6 +224,7 @@ def streaming_sensor_anomalies(
     recomputes these days of its machines and rewrites the partitions of these
     dates, in which the rows of other machines are kept.  Readings that arrive on
     their day so rewrite that day alone, whatever the length of the history.
+    ``on_change`` is called with the rewritten dates within the batch.
     """
     root = f"{stage_root(spark, source_dir, out_dir)}/stream/sensor_anomaly_days"
     store, output, staging = f"{root}/readings", f"{root}/output", f"{root}/staging"
@@ -236,6 +250,8 @@ def streaming_sensor_anomalies(
             rows = fresh.unionByName(kept).filter(F.col("date").isin(touched))
             _swap_partitions(spark, rows, output, staging, "date")
             days.unpersist()
+            if on_change:
+                on_change(touched)
         batch.unpersist()
 
     _finish_swap(spark, output, staging, "date")
