@@ -30,7 +30,7 @@ standardised covariates ``z``)::
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -472,7 +472,7 @@ class CoxFit:
 def fit_cox(
     train: DataFrame,
     specs: Sequence[ModelSpec],
-    penalizer: float = PENALIZER,
+    penalizer: float | Mapping[str, float] = PENALIZER,
     start: str = "start",
     end: str = "end",
     max_iter: int = 50,
@@ -480,6 +480,7 @@ def fit_cox(
 ) -> CoxFit:
     """Fit every model in ``specs`` on ``train``; see the module docstring.
 
+    ``penalizer`` is one for all models, or one for each model key.
     The training rows are read once: they are collapsed to counts of
     identical (clock, covariates, events) rows and checkpointed, and every
     later step (category levels, moments, Newton passes, baseline) reads
@@ -542,7 +543,7 @@ def fit_cox(
 
     gam = {k: np.zeros(p) for k in keys}
     n_rows = {k: (stats[k]["n"] if k in stats else 0) for k in keys}
-    lam = {k: n_rows[k] * penalizer for k in keys}
+    lam = {k: n_rows[k] * (penalizer[k] if isinstance(penalizer, Mapping) else penalizer) for k in keys}
 
     def penalised(k, point, res):
         ll, g, info = res
@@ -689,6 +690,25 @@ def fit_cox(
     return CoxFit(list(specs), coefficients, design, baseline, params)
 
 
+def log_likelihoods(
+    rows: DataFrame, specs: Sequence[ModelSpec], coefs: dict[tuple[str, int], Sequence[float]], start: str = "start", end: str = "end"
+) -> dict[tuple[str, int], float]:
+    """The partial log-likelihood, without penalty, of each model's rows under given coefficients.
+
+    ``coefs`` maps ``(model key, number of the candidate)`` to one coefficient
+    per term; all candidates share one pass.  Models without events get 0."""
+    used = sorted({c for s in specs for c in s.columns()})
+    p = max(len(s.terms()) for s in specs)
+    counted = rows.groupBy(start, end, *used).agg(F.count("*").alias("__n"))
+    stacked = _stacked(counted, specs, p, start, end)
+    collapsed = stacked.groupBy("model_key", "start", "end", *[F.col(f"x_{j}").alias(f"z_{j}") for j in range(p)]).agg(
+        F.sum("__n").alias("rows"), F.sum("event").alias("events")
+    )
+    points = {at: np.array([*c, *[0.0] * (p - len(c))]) for at, c in coefs.items()}
+    found = newton_pass(collapsed, points, p)
+    return {at: found[at][0] if at in found else 0.0 for at in coefs}
+
+
 def pick_models(fit: CoxFit, names: dict[str, str]) -> CoxFit:
     """Some models of a family under new keys; ``names`` maps old keys to new ones."""
     renamed = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col("model_key")]
