@@ -23,8 +23,14 @@ FORMAT = {
 #: An unquoted empty field is null and a quoted one empty text.  The reader tells them
 #: apart only if null has a name of its own; no text is expected to equal this one.
 READ = {**FORMAT, "nullValue": "\0null\0"}
-#: Types that an undeclared column may turn out to have, in order of preference.
-INFERRED = ("bigint", "double", "timestamp_ntz")
+#: Types that an undeclared column may turn out to have, in order of preference, each with a
+#: pattern that all its values match.  A failed cast raises an error inside Spark, which takes
+#: far longer than the pattern, so only text of the right shape is cast.
+INFERRED = {
+    "bigint": r"^[\x00-\x20\x7F]*[+-]?[0-9]+[\x00-\x20\x7F]*$",
+    "double": r"^[\x00-\x20\x7F]*[+-]?([0-9.]+([eE][+-]?[0-9]+)?[dDfF]?|0[xX].*|[iInN][a-zA-Z]+)[\x00-\x20\x7F]*$",
+    "timestamp_ntz": r"(?s)^[\x00-\x20\x7F]*[+-]?([0-9]{4,6}[\x00-\x20\x7F]*|T.*|[0-9]+[-:].*)$",
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -69,28 +75,35 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     names = spark.read.options(**READ).csv(path, header=True).columns
     text = ", ".join(f"`{n}` string" for n in [*names, "__broken"])
     parsed = F.from_csv("value", text, {**READ, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__broken"})
-    rows = lines.filter(F.col("value") != F.lit(header.value)).select(F.col("value").alias("record"), parsed.alias("all"))
+    # exploding the parsed record keeps later steps from parsing it again for every field they use
+    rows = lines.filter(F.col("value") != F.lit(header.value)).select(F.col("value").alias("record"), F.explode(F.array(parsed)).alias("all"))
     fields = F.struct(*[F.col("all").getField(n).alias(n) for n in names])
     return rows.select("record", F.when(F.col("all").getField("__broken").isNull(), fields).alias("fields"))
 
 
+def cast_text(text: Column, kind: str) -> Column:
+    """``text`` as one of :data:`INFERRED` or string; null where it does not fit."""
+    return F.when(text.rlike(INFERRED[kind]), text.try_cast(kind)) if kind in INFERRED else text
+
+
 def inferred_types(records: DataFrame) -> dict[str, str]:
     """The type of each column, from all records: the one of :data:`INFERRED` that
     fits the most filled values, or string if none fits half of them."""
     names = records.select("fields.*").columns
     filled = lambda c: F.count(F.col("fields").getField(c))
-    fitting = lambda c, t: F.count(F.col("fields").getField(c).try_cast(t))
+    fitting = lambda c, t: F.count(cast_text(F.col("fields").getField(c), t))
     counts = records.agg(*[x for c in names for x in (filled(c), *[fitting(c, t) for t in INFERRED])]).first()
     types, width = {}, len(INFERRED) + 1
     for i, c in enumerate(names):
         total, *fits = counts[i * width : (i + 1) * width]
-        types[c] = INFERRED[fits.index(max(fits))] if total and 2 * max(fits) >= total else "string"
+        types[c] = list(INFERRED)[fits.index(max(fits))] if total and 2 * max(fits) >= total else "string"
     return types
 
 
 def typed_records(records: DataFrame, types: dict[str, str]) -> DataFrame:
     """``(record, broken, row)``: the typed row of each record, and why a record has none."""
-    value = lambda c: F.col("fields").getField(c)
-    misfits = [F.when(value(c).isNotNull() & value(c).try_cast(t).isNull(), F.lit(f"{c} is no {t}")) for c, t in types.items()]
+    cast = F.struct(*[cast_text(F.col("fields").getField(c), t).alias(c) for c, t in types.items()])
+    rows = records.select("record", "fields", F.explode(F.array(cast)).alias("row"))  # exploded: cast once, not again to find misfits
+    misfits = [F.when(F.col("fields").getField(c).isNotNull() & F.col("row").getField(c).isNull(), F.lit(f"{c} is no {t}")) for c, t in types.items()]
     broken = F.when(F.col("fields").isNull(), F.lit("number of fields")).otherwise(F.coalesce(*misfits))
-    return records.select("record", broken.alias("broken"), F.struct(*[value(c).try_cast(t).alias(c) for c, t in types.items()]).alias("row"))
+    return rows.select("record", broken.alias("broken"), "row")

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from fleetrisk.plans import jobs
 from fleetrisk.sources import LOG_NAMES, csv
 
@@ -65,6 +67,25 @@ def test_types_are_inferred_and_broken_records_kept(spark, scratch):
     assert {r.errorID for r in spark.read.parquet(f"{scratch}/typed/errors").collect()} == {"", None, "a,b"}
 
 
+def test_records_are_parsed_once_and_only_fitting_text_is_cast(spark, scratch):
+    with open(os.path.join(scratch, "x.csv"), "w") as f:
+        f.write("a,b,c\n1,2.5,2015-01-01 06:00:00\n#2,x,\n")
+    rows = csv.typed_records(csv.read_records(spark, f"{scratch}/x.csv"), {"a": "bigint", "b": "double", "c": "timestamp_ntz"})
+    for part in (rows.filter("broken is null").select("row.*"), rows.filter("broken is not null").select("broken", "record")):
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_csv(") == 1 and plan.count("RLIKE") == plan.count("try_cast(") == 3
+    assert [tuple(r)[:2] for r in rows.filter("broken is not null").collect()] == [("#2,x,", "a is no bigint")]
+
+
+def test_patterns_leave_out_no_value_that_fits(spark):
+    texts = ["12", " +12\t", "-0", "1.", "-.5", "1e-5", "-1.5E+3f", "0x1.8p3", "NaN", "nan", "-Infinity", "+inf", "iNf ", "2015", "2015-1", "-2015-01-01",
+             "2015-01-01T06:00:00.000001", " 2015-01-01 06:00 ", "12:30", "T12:30", "9223372036854775808", "12\n", "1L", "1d", "+", "", "x", "#1", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for kind in csv.INFERRED:
+        both = df.select("t", F.col("t").try_cast(kind).cast("string").alias("plain"), csv.cast_text(F.col("t"), kind).cast("string").alias("got")).collect()
+        assert [r.t for r in both if r.plain != r.got] == [] and any(r.got for r in both)
+
+
 def test_export_of_all_tables_comes_back_unchanged(spark, data_root, scratch):
     rows = jobs.csv_export(spark, os.path.join(data_root, "sf0.001"), out_dir=scratch).collect()
     assert {r.output for r in rows} == set(jobs.EXPORTED) and all(r.rows_changed == 0 for r in rows)
