@@ -33,9 +33,12 @@ INFERRED = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the export at ``path``; every file starts with the column names."""
-    df.write.mode("overwrite").options(**FORMAT).csv(path, header=True)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Replace the export at ``path``; every file starts with the column names.
+
+    A file with line breaks in text can only be read by one task, so a large
+    table is written as more files, not as larger ones."""
+    df.write.mode("overwrite").options(**FORMAT, maxRecordsPerFile=rows_per_file).csv(path, header=True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -31,6 +31,13 @@ def test_every_value_survives_the_round_trip(spark, scratch):
     assert csv.compare_rows(nothing, csv.read_csv(spark, path, df.schema)) == (0, 0)
 
 
+def test_a_large_export_is_split_into_files(spark, scratch):
+    df = spark.range(0, 250, 1, 1)
+    csv.write_csv(df, f"{scratch}/x", rows_per_file=100)
+    back = csv.read_csv(spark, f"{scratch}/x", df.schema)
+    assert len(back.inputFiles()) == 3 and csv.compare_rows(df, back) == (250, 0)
+
+
 def test_changed_rows_are_counted_with_their_copies(spark):
     make = lambda rows: spark.createDataFrame(rows, "a string, b string")
     kept = [("x", None), (None, "x"), ("", None), ("y", "y"), ("y", "y"), ("y", "y")]
